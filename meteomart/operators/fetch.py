@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions.parsing import plain_decimal
 from meteomart.functions.text import redact_param
-from meteomart.session import use_utc
+from meteomart.session import ensure_on_executors, use_utc
 from meteomart.tables import read_table
 
 
@@ -134,6 +134,7 @@ def fetch_weather(requests: DataFrame, fetch: Callable[[str, float, float], str]
     The caller should persist the result once, since recomputation repeats
     the calls.
     """
+    ensure_on_executors(requests.sparkSession)
     n = parallelism or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return requests.repartition(n, "store_id").mapInPandas(
         _fetch_batches(fetch, max_attempts, base_delay, secret_param), FETCH_RESULT_SCHEMA

@@ -62,13 +62,17 @@ def eligible_sales(sales_raw: DataFrame, days: Sequence[str] | None = None) -> D
 
 def weather_for_join(weather_payload: DataFrame, zone: str = "UTC",
                      days: Sequence[str] | None = None, check_unique: bool = True) -> DataFrame:
+    """Usable weather of the raw documents, ready to join (see ``prepared_weather``)."""
+    return prepared_weather(silver_weather(_only_days(weather_payload, days)), zone, check_unique)
+
+
+def prepared_weather(silver: DataFrame, zone: str = "UTC", check_unique: bool = True) -> DataFrame:
     """Usable silver weather renamed to gold names, materialised once in the shared folder.
 
     The result is at most one row per store and day, so its size is bounded by
     stores x days; it is checked for uniqueness and counted before the join
     decides whether to broadcast it.
     """
-    silver = silver_weather(_only_days(weather_payload, days))
     usable = usable_weather(silver, zone).select(
         "store_id", "date_key",
         F.col("temp_celsius").alias("temperature_celsius"),
@@ -100,11 +104,17 @@ def join_weather(facts: DataFrame, weather: DataFrame, how: str = "inner",
 def gold_rows(sales_raw: DataFrame, weather_payload: DataFrame, zone: str = "UTC",
               days: Sequence[str] | None = None) -> DataFrame:
     """Each eligible sales line with its store-day weather; repeats are kept."""
+    return gold_from_silver(sales_raw, silver_weather(_only_days(weather_payload, days)), zone, days)
+
+
+def gold_from_silver(sales_raw: DataFrame, silver: DataFrame, zone: str = "UTC",
+                     days: Sequence[str] | None = None) -> DataFrame:
+    """Gold rows from landed sales and the silver weather layer."""
     check_sales_columns(sales_raw)
     sales = eligible_sales(sales_raw, days).select(
         "store_id", "date_key", "product_name", "units_sold", "sales_amount"
     )
-    weather = weather_for_join(weather_payload, zone, days)
+    weather = prepared_weather(_only_days(silver, days), zone)
     joined = join_weather(sales, weather)
     return joined.select(*GOLD_COLUMNS[:-1], F.col("date_key").alias("sale_date"))
 

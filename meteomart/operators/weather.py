@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions import weather as W
 from meteomart.functions.text import raw_weather_key
-from meteomart.session import use_utc
+from meteomart.session import ensure_on_executors, use_utc
 from meteomart.tables import read_table
 
 SILVER_COLUMNS = ["store_id", "date_key", "temp_celsius", "humidity_percent", "wind_speed",
@@ -206,6 +206,7 @@ def payload_schema_drift(weather_payload: DataFrame, cut_day: str = "2024-02-01"
     walker lists (path, kind) pairs, deduplicated per Arrow batch, and the
     kind sets per period are combined with a Spark aggregation.
     """
+    ensure_on_executors(weather_payload.sparkSession)
     objects = weather_payload.select(
         F.when(F.col("date_key") < F.lit(cut_day).cast("date"), "base").otherwise("new").alias("period"),
         "payload",

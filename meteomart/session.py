@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,19 +16,25 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Jobs
-    that must cut lineage or stage tables write below it, so executors that
-    are lost and replaced can still read what was written.
+    Uses the context's checkpoint folder, set from ``spark.checkpoint.dir``.
+    Jobs that cut lineage or stage tables write below it, so executors that
+    are lost and replaced can still read what was written. Only a local-mode
+    session without the setting gets a fresh temporary folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir()))
+    else:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+        )
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -41,8 +48,33 @@ def checkpointed(df):
     Used where one result feeds several actions that must agree, or where an
     iterative job would otherwise grow its lineage every round.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark) + "/meteomart/checkpoints")
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_on_executors(spark: SparkSession) -> None:
+    """Make this package importable by Python workers before a pandas UDF runs.
+
+    Executors of a cluster do not share the driver's source tree, so the
+    package is zipped once per application and shipped with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="run-"), "meteomart.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
