@@ -42,7 +42,7 @@ def product_typical_units(products: DataFrame) -> DataFrame:
 
 PRODUCT_TYPICAL_UNITS_SQL = """
 SELECT product_id, base_units,
-       CAST(greatest(1, round_even(base_units, 0)) AS INTEGER) AS typical_units
+       CASE WHEN base_units IS NOT NULL THEN CAST(greatest(1, round_even(base_units, 0)) AS INTEGER) END AS typical_units
 FROM product_master
 """
 
