@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions.parsing import plain_decimal
 from meteomart.functions.text import redact_param
-from meteomart.session import ensure_on_executors, use_utc
+from meteomart.session import checkpointed, ensure_on_executors, use_utc
 from meteomart.tables import read_table
 
 
@@ -87,8 +87,8 @@ class FetchError(Exception):
         self.retryable = retryable
 
 
-def _fetch_batches(fetch: Callable[[str, float, float], str], max_attempts: int,
-                   base_delay: float, secret_param: str):
+def _fetch_batches(fetch: Callable[[dict], str], max_attempts: int, base_delay: float,
+                   secret_param: str):
     import re
 
     secret = re.compile(rf"({secret_param}=)[^&\s]*")
@@ -97,13 +97,12 @@ def _fetch_batches(fetch: Callable[[str, float, float], str], max_attempts: int,
         rng = random.Random()
         for pdf in batches:
             rows = []
-            for store_id, lat, lon, day in zip(pdf["store_id"], pdf["latitude"], pdf["longitude"],
-                                               pdf["date_key"]):
+            for request in pdf.to_dict("records"):
                 payload, message, attempt = None, None, 0
                 while attempt < max_attempts:
                     attempt += 1
                     try:
-                        payload = fetch(store_id, float(lat), float(lon))
+                        payload = fetch(request)
                         message = None
                         break
                     except FetchError as exc:
@@ -116,41 +115,43 @@ def _fetch_batches(fetch: Callable[[str, float, float], str], max_attempts: int,
                         time.sleep(rng.uniform(0, base_delay * 2 ** (attempt - 1)))
                 status = "success" if payload is not None else "error"
                 safe = secret.sub(r"\g<1>***", message) if message else None
-                rows.append((store_id, day, status, attempt, payload, safe))
+                rows.append((request["store_id"], request["date_key"], status, attempt, payload, safe))
             yield pd.DataFrame(rows, columns=["store_id", "date_key", "status", "attempts",
                                               "payload", "message"])
 
     return run
 
 
-def fetch_weather(requests: DataFrame, fetch: Callable[[str, float, float], str],
+def fetch_weather(requests: DataFrame, fetch: Callable[[dict], str],
                   parallelism: int | None = None, max_attempts: int = 3,
                   base_delay: float = 1.0, secret_param: str = "appid") -> DataFrame:
-    """Call ``fetch(store_id, lat, lon)`` once per request on executors, with retries.
+    """Call ``fetch(request)`` once per request row on executors, with retries.
 
-    Retries use exponential backoff with full jitter. A store whose calls all
+    ``request`` is the row as a dict (store_id, latitude, longitude, date_key
+    and any extra columns). Retries use exponential backoff with full jitter
+    and stop early on errors marked not retryable. A store whose calls all
     fail yields an error row whose message has the service key masked; other
     stores continue. ``parallelism`` bounds concurrent calls (one task each).
-    The caller should persist the result once, since recomputation repeats
-    the calls.
+    The result is checkpointed once, since recomputation would repeat calls.
     """
     ensure_on_executors(requests.sparkSession)
     n = parallelism or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return requests.repartition(n, "store_id").mapInPandas(
+    results = requests.repartition(n, "store_id").mapInPandas(
         _fetch_batches(fetch, max_attempts, base_delay, secret_param), FETCH_RESULT_SCHEMA
     )
+    return checkpointed(results)
 
 
-def https_fetcher(api_key: str, base_url: str = "https://api.openweathermap.org/data/2.5/weather",
-                  timeout: float = 10.0) -> Callable[[str, float, float], str]:
+def https_fetcher(api_key: str, base_url: str, timeout: float = 10.0) -> Callable[[dict], str]:
     """A fetcher for a current-weather HTTP service in metric units, over HTTPS with a timeout."""
 
-    def fetch(store_id: str, lat: float, lon: float) -> str:
+    def fetch(request: dict) -> str:
         import urllib.error
         import urllib.parse
         import urllib.request
 
-        query = urllib.parse.urlencode({"lat": lat, "lon": lon, "appid": api_key, "units": "metric"})
+        query = urllib.parse.urlencode({"lat": request["latitude"], "lon": request["longitude"],
+                                        "appid": api_key, "units": "metric"})
         url = f"{base_url}?{query}"
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
