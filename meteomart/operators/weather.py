@@ -249,6 +249,27 @@ def weather_refetch_changes(weather_payload: DataFrame) -> DataFrame:
     )
 
 
+WEATHER_REFETCH_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM weather_payload),
+g AS (SELECT date_key, store_id, count(DISTINCT fetched_at) AS fetches,
+             arg_min(payload, (fetched_at, payload)) AS fp, arg_max(payload, (fetched_at, payload)) AS lp
+      FROM d GROUP BY date_key, store_id HAVING count(DISTINCT fetched_at) >= 2),
+v AS (SELECT date_key, store_id, fetches, CASE WHEN json_valid(fp) THEN fp END AS f,
+             CASE WHEN json_valid(lp) THEN lp END AS l FROM g),
+t AS (SELECT date_key, store_id, fetches,
+             try_cast(json_extract_string(f, '$.main.temp') AS DOUBLE) AS first_temp,
+             try_cast(json_extract_string(l, '$.main.temp') AS DOUBLE) AS last_temp,
+             CASE WHEN json_type(f, '$.weather') = 'ARRAY' THEN json_extract_string(f, '$.weather[0].main') END
+               AS first_condition,
+             CASE WHEN json_type(l, '$.weather') = 'ARRAY' THEN json_extract_string(l, '$.weather[0].main') END
+               AS last_condition
+      FROM v)
+SELECT date_key, store_id, fetches, first_temp, last_temp, last_temp - first_temp AS temp_change,
+       first_condition, last_condition, first_condition IS DISTINCT FROM last_condition AS condition_changed
+FROM t
+"""
+
+
 def weather_key_conflicts(silver: DataFrame, zone: str = "UTC") -> DataFrame:
     """Stores with two or more silver observations on one calendar day across folders."""
     obs = silver.where(F.col("timestamp").isNotNull()).select(
