@@ -89,16 +89,29 @@ def prepared_weather(silver: DataFrame, zone: str = "UTC", check_unique: bool =
 
 
 def join_weather(facts: DataFrame, weather: DataFrame, how: str = "inner",
-                 broadcast_max_rows: int = BROADCAST_WEATHER_MAX_ROWS) -> DataFrame:
+                 broadcast_max_rows: int = BROADCAST_WEATHER_MAX_ROWS,
+                 hot_key_rows: int = 5_000_000) -> DataFrame:
     """Equi-join facts to weather on (store_id, date_key).
 
-    Weather is broadcast only after its row count is checked, so the fact side
-    (which may hold one hot store with a large share of lines) is never
-    shuffled. Larger weather tables use a shuffle join that AQE can split.
+    Weather holds at most one row per store-day. When its checked row count
+    is small enough it is broadcast, so the fact side (which may hold one hot
+    store with a large share of lines) is never shuffled. Otherwise the join
+    shuffles, with hot keys split out first: store-days with more than
+    ``hot_key_rows`` facts (a bounded list, at most total / hot_key_rows keys)
+    join against just their own weather rows by broadcast, and only the
+    remaining keys go through the shuffle join.
     """
+    keys = ["store_id", "date_key"]
     n = weather.count()
-    side = F.broadcast(weather) if n <= broadcast_max_rows else weather
-    return facts.join(side, ["store_id", "date_key"], how)
+    if n <= broadcast_max_rows:
+        return facts.join(F.broadcast(weather), keys, how)
+    hot = checkpointed(facts.groupBy(*keys).count().where(F.col("count") > hot_key_rows).select(*keys))
+    if hot.limit(1).count() == 0:
+        return facts.join(weather, keys, how)
+    hot_weather = weather.join(F.broadcast(hot), keys, "left_semi")
+    hot_part = facts.join(F.broadcast(hot), keys, "left_semi").join(F.broadcast(hot_weather), keys, how)
+    cold_part = facts.join(F.broadcast(hot), keys, "left_anti").join(weather, keys, how)
+    return hot_part.unionByName(cold_part)
 
 
 def gold_rows(sales_raw: DataFrame, weather_payload: DataFrame, zone: str = "UTC",
