@@ -65,3 +65,14 @@ def half_even_whole(c: Column | str, floor: int = 1) -> Column:
     """Round half to even to a whole number, then raise to at least ``floor``."""
     x = _col(c)
     return F.when(x.isNotNull(), F.greatest(F.lit(floor), F.bround(x, 0)).cast("int"))
+
+
+def format_sale_time(day: Column | str, seconds: Column | str) -> Column:
+    """The till's ``yyyyMMdd HH:mm:ss`` text for ``seconds`` after midnight of ``day`` (UTC session)."""
+    instant = F.timestamp_seconds(F.unix_date(_col(day)).cast("bigint") * 86400 + _col(seconds))
+    return F.date_format(instant, SALE_TIME_FORMAT)
+
+
+def line_amount(units: Column | str, price: Column | str) -> Column:
+    """Units times unit price as an exact decimal with two places."""
+    return (_col(units).cast("decimal(10,0)") * _col(price)).cast("decimal(18,2)")

@@ -193,3 +193,13 @@ def test_conform_fill_kinds(spark):
                                      "is_nullable boolean, column_default string")
     got = {r.column_name: r.fill for r in serving.conform_to_target(df, ["store_id"], "t").collect()}
     assert got == {"k": "sequence", "u": "uuid", "v": "uuid", "w": "error", "x": "error"}
+
+
+def test_sale_time_formatting_and_line_amounts(spark):
+    from meteomart.functions.parsing import format_sale_time, line_amount
+
+    df = spark.createDataFrame([(dt.date(2024, 1, 5), 8 * 3600 + 61, 3, Decimal("18.50"))],
+                               "day date, secs long, units int, price decimal(10,2)")
+    (row,) = df.select(format_sale_time("day", "secs").alias("t"), line_amount("units", "price").alias("a")).collect()
+    assert row.t == "20240105 08:01:01" and row.a == Decimal("55.50")
+    assert sales.clean_sales(_sales(spark, [(row.t, "3", "55.5")])).first().sale_day == dt.date(2024, 1, 5)
