@@ -292,6 +292,50 @@ FROM m
 """
 
 
+def store_day_gaps(sales_raw: DataFrame, weather_payload: DataFrame) -> DataFrame:
+    """Why store-days with valid sales have no usable weather, per store and reason.
+
+    Reasons, first that applies: 'no_document' (nothing landed for the
+    store-day), 'invalid_json' (the kept document does not parse),
+    'no_timestamp' (no observation time) and 'other_day' (observed on
+    another UTC day than its folder).
+    """
+    from meteomart.functions.weather import parse_document
+    from meteomart.operators.weather import latest_documents
+
+    docs = latest_documents(weather_payload)
+    parsed = docs.select("store_id", "date_key", parse_document("payload").alias("_d"))
+    silver = silver_weather(weather_payload).select("store_id", "date_key", "timestamp")
+    state = parsed.join(silver, ["store_id", "date_key"], "left").select(
+        "store_id", "date_key",
+        F.when(F.col("_d").isNull(), "invalid_json")
+        .when(F.col("timestamp").isNull(), "no_timestamp")
+        .when(F.to_date("timestamp") != F.col("date_key"), "other_day").alias("reason"))
+    per_day = store_day_sales(eligible_sales(sales_raw)).select("store_id", "date_key", "lines")
+    labelled = per_day.join(state.withColumn("_doc", F.lit(True)), ["store_id", "date_key"], "left").select(
+        "store_id", "lines",
+        F.when(F.col("_doc").isNull(), "no_document").otherwise(F.col("reason")).alias("reason"))
+    return labelled.where(F.col("reason").isNotNull()).groupBy("store_id", "reason").agg(
+        F.count(F.lit(1)).alias("store_days"), F.sum("lines").cast("bigint").alias("lines"))
+
+
+STORE_DAY_GAPS_SQL = f"""
+WITH s AS (SELECT store_id, date_key, count(*) AS lines FROM ({CLEAN_SALES_SQL}) c
+           WHERE sale_day = date_key GROUP BY ALL),
+d AS (SELECT date_key, store_id, payload FROM (SELECT *, row_number() OVER (PARTITION BY date_key, store_id
+        ORDER BY fetched_at DESC, payload DESC) AS rn FROM weather_payload) x WHERE rn = 1),
+w AS ({SILVER_WEATHER_SQL}),
+r AS (SELECT s.store_id, s.lines,
+             CASE WHEN d.store_id IS NULL THEN 'no_document' WHEN NOT json_valid(d.payload) THEN 'invalid_json'
+                  WHEN w."timestamp" IS NULL THEN 'no_timestamp'
+                  WHEN CAST(w."timestamp" AS DATE) <> s.date_key THEN 'other_day' END AS reason
+      FROM s LEFT JOIN d ON s.store_id = d.store_id AND s.date_key = d.date_key
+             LEFT JOIN w ON s.store_id = w.store_id AND s.date_key = w.date_key)
+SELECT store_id, reason, count(*) AS store_days, CAST(sum(lines) AS BIGINT) AS lines
+FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- entry points
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -319,6 +363,10 @@ def run_weather_without_sales(spark: SparkSession, root: str) -> DataFrame:
     return weather_without_sales(*_inputs(spark, root))
 
 
+def run_store_day_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return store_day_gaps(*_inputs(spark, root))
+
+
 def run_store_weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     sales, weather = _inputs(spark, root)
     return store_weather_coverage(read_table(spark, root, "store_master"), sales, weather)

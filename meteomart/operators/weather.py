@@ -383,6 +383,29 @@ FROM w GROUP BY store_id, island
 """
 
 
+def weather_fetch_lag(weather_payload: DataFrame) -> DataFrame:
+    """Kept documents by how many days after their folder day they were fetched, and how many are usable."""
+    docs = latest_documents(weather_payload)
+    silver = flatten_weather(docs).select("store_id", "date_key", "timestamp")
+    lag = F.datediff(F.to_date("fetched_at"), F.col("date_key"))
+    usable = W.observation_day(F.col("timestamp")) == F.col("date_key")
+    g = docs.join(silver, ["store_id", "date_key"], "left").groupBy(lag.alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count(F.when(usable, True)).alias("usable"),
+    )
+    return g.withColumn("usable_share", F.col("usable") / F.col("documents"))
+
+
+WEATHER_FETCH_LAG_SQL = f"""
+WITH l AS ({LAND_RAW_WEATHER_SQL}), s AS ({SILVER_WEATHER_SQL})
+SELECT CAST(date_diff('day', l.date_key, CAST(l.fetched_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS documents, count(*) FILTER (WHERE CAST(s."timestamp" AS DATE) = l.date_key) AS usable,
+       count(*) FILTER (WHERE CAST(s."timestamp" AS DATE) = l.date_key) / count(*) AS usable_share
+FROM l LEFT JOIN s ON l.store_id = s.store_id AND l.date_key = s.date_key
+GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- entry points
 
 def _payload(spark: SparkSession, root: str) -> DataFrame:
@@ -426,5 +449,9 @@ def run_rolling_temperature_7d(spark: SparkSession, root: str) -> DataFrame:
     return rolling_temperature_7d(usable_weather(silver_weather(_payload(spark, root))))
 
 
+def run_weather_fetch_lag(spark: SparkSession, root: str) -> DataFrame:
+    return weather_fetch_lag(_payload(spark, root))
+
+
 def run_wet_day_streaks(spark: SparkSession, root: str) -> DataFrame:
     return wet_day_streaks(usable_weather(silver_weather(_payload(spark, root))))
