@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions.parsing import plain_decimal
 from meteomart.functions.text import redact_param
-from meteomart.session import checkpointed, ensure_on_executors, use_utc
+from meteomart.session import checkpointed, ensure_on_executors, scratch_path, use_utc
 from meteomart.tables import read_table
 
 
@@ -252,7 +252,8 @@ FROM fetch_log WHERE lower(trim(status)) = 'error'
 
 def run_store_fetch_requests(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return store_requests(read_table(spark, root, "store_master"))
+    return store_requests(read_table(spark, root, "store_master"),
+                          rejects_path=scratch_path(spark, "store_request_rejects"))
 
 
 def run_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:

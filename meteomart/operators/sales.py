@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteomart.functions import parsing as P
 from meteomart.functions.text import transaction_id
 from meteomart.operators.sequence import dense_positions
-from meteomart.session import use_utc
+from meteomart.session import scratch_path, use_utc
 from meteomart.tables import read_table
 
 RAW_SALES_COLUMNS = [
@@ -108,14 +108,34 @@ def sales_rejects(sales_raw: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_rejects(sales_raw: DataFrame, path: str) -> None:
+    """Write every rejected line with its reasons to a day-partitioned quarantine table."""
+    (sales_rejects(sales_raw).hint("rebalance", "date_key").write.partitionBy("date_key")
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def _reason_flags() -> dict[str, Column]:
+    day, landed = F.col("sale_day"), F.col("date_key")
+    return {
+        "bad_sale_date": day.isNull(),
+        "late_line": day.isNotNull() & (day != landed),
+        "missing_store": F.coalesce(F.trim("store_id"), F.lit("")) == "",
+        "bad_units": F.col("units_sold").isNull(),
+        "bad_amount": F.col("sales_amount").isNull(),
+    }
+
+
 def sales_reject_counts(sales_raw: DataFrame) -> DataFrame:
-    """Lines per (landing day, file, reason); a line with several reasons counts under each."""
-    return (
-        sales_rejects(sales_raw)
-        .select("date_key", "file_name", F.explode("reasons").alias("reason"))
-        .groupBy("date_key", "file_name", "reason")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+    """Lines per (landing day, file, reason); a line with several reasons counts under each.
+
+    One conditional count per reason in a single aggregation (partial
+    aggregation map-side), then unpivoted; no per-line explode.
+    """
+    flags = _reason_flags()
+    counts = clean_sales(sales_raw).groupBy("date_key", "file_name").agg(
+        *[F.count(F.when(cond, True)).alias(name) for name, cond in flags.items()])
+    long = counts.unpivot(["date_key", "file_name"], list(flags), "reason", "lines")
+    return long.where(F.col("lines") > 0)
 
 
 SALES_REJECT_COUNTS_SQL = f"""
@@ -378,8 +398,11 @@ def run_clean_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sales_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rejected lines in a fresh shared folder and return the counts per file and reason."""
     use_utc(spark)
-    return sales_reject_counts(read_table(spark, root, "sales_raw"))
+    sales_raw = read_table(spark, root, "sales_raw")
+    quarantine_rejects(sales_raw, scratch_path(spark, "sales_quarantine"))
+    return sales_reject_counts(sales_raw)
 
 
 def run_duplicate_sales_lines(spark: SparkSession, root: str) -> DataFrame:
