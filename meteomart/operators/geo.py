@@ -45,11 +45,27 @@ def _cells(size: float, prefix: str = "_c") -> dict[str, Column]:
             f"{prefix}z": F.floor(F.col("_z") / size)}
 
 
+def typical_spacing_km(stores: DataFrame, floor_km: float = 1.0) -> float:
+    """Typical distance between neighbouring stores: sqrt(bounding-box area / stores).
+
+    Used as the finest grid cell, so most targets resolve within a level or two.
+    """
+    b = stores.agg(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude"),
+                   F.count(F.lit(1))).first()
+    if not b[4]:
+        return 25.0
+    mid = math.radians((b[0] + b[1]) / 2)
+    height = (b[1] - b[0]) * 111.2
+    width = (b[3] - b[2]) * 111.2 * max(math.cos(mid), 0.01)
+    return max(floor_km, math.sqrt(max(height, floor_km) * max(width, floor_km) / b[4]))
+
+
 def nearest_donors(targets: DataFrame, donors: DataFrame, cell_km: float = 25.0) -> DataFrame:
     """For each target (store_id, date_key, latitude, longitude) the nearest donor that day.
 
     ``donors`` has store_id, date_key, latitude, longitude and the values to
-    copy. Ties in distance go to the smaller donor store id.
+    copy. Ties in distance go to the smaller donor store id. ``cell_km`` is
+    the finest grid cell; the result does not depend on it, only the work does.
     """
     base = cell_km / EARTH_RADIUS_KM
     levels = max(1, math.ceil(math.log2(2.0 / base)) + 2)
@@ -98,7 +114,7 @@ def nearest_donors(targets: DataFrame, donors: DataFrame, cell_km: float = 25.0)
 
 
 def nearest_store_weather_fill(store_master: DataFrame, sales_raw: DataFrame,
-                               weather_payload: DataFrame, cell_km: float = 25.0) -> DataFrame:
+                               weather_payload: DataFrame, cell_km: float | None = None) -> DataFrame:
     """Store-days with sales but no usable weather, filled from the nearest store with weather."""
     stores = store_requests(store_master, process_date="1970-01-01").select(
         "store_id", "latitude", "longitude")
@@ -109,7 +125,7 @@ def nearest_store_weather_fill(store_master: DataFrame, sales_raw: DataFrame,
     targets = (sales_keys.join(weather.select("store_id", "date_key"), ["store_id", "date_key"], "left_anti")
                .join(stores, "store_id", "inner"))
     donors = weather.join(stores, "store_id", "inner")
-    return nearest_donors(targets, donors, cell_km)
+    return nearest_donors(targets, donors, cell_km or typical_spacing_km(stores))
 
 
 NEAREST_STORE_WEATHER_FILL_SQL = rf"""
