@@ -51,13 +51,19 @@ def latest_documents(weather_payload: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- silver
 
+def _number(doc: Column, path: str) -> Column:
+    """A leaf as double when it is a JSON number or numeric text; booleans and objects give null."""
+    leaf = W.get(doc, path, "variant")
+    return F.when(W.kind(leaf).isin("number", "string"), W.get(doc, path, "double"))
+
+
 def document_fields(doc: Column) -> list[Column]:
     """Typed silver measures of a parsed document (VARIANT)."""
     dt = W.get(doc, "$.dt", "bigint")
     return [
-        W.get(doc, "$.main.temp", "double").alias("temp_celsius"),
-        W.get(doc, "$.main.humidity", "double").try_cast("int").alias("humidity_percent"),
-        W.get(doc, "$.wind.speed", "double").alias("wind_speed"),
+        _number(doc, "$.main.temp").alias("temp_celsius"),
+        _number(doc, "$.main.humidity").try_cast("int").alias("humidity_percent"),
+        _number(doc, "$.wind.speed").alias("wind_speed"),
         W.get(doc, "$.weather[0].main", "string").alias("weather_main"),
         W.get(doc, "$.weather[0].description", "string").alias("weather_desc"),
         W.epoch_to_timestamp(dt).alias("timestamp"),
@@ -237,8 +243,8 @@ def weather_refetch_changes(weather_payload: DataFrame) -> DataFrame:
     ).where(F.col("fetches") >= 2)
     first = W.parse_document(F.col("_first.payload"))
     last = W.parse_document(F.col("_last.payload"))
-    ft = W.get(first, "$.main.temp", "double")
-    lt = W.get(last, "$.main.temp", "double")
+    ft = _number(first, "$.main.temp")
+    lt = _number(last, "$.main.temp")
     fc = W.get(first, "$.weather[0].main", "string")
     lc = W.get(last, "$.weather[0].main", "string")
     return g.select(
