@@ -73,38 +73,28 @@ REJECT_REASONS = ("bad_sale_date", "late_line", "missing_store", "bad_units", "b
 def sales_rejects(sales_raw: DataFrame) -> DataFrame:
     """Every line with at least one reason it cannot reach gold or carries unusable values.
 
-    Output: the raw line plus ``reasons`` (array of reason codes).
+    Output: the raw line plus ``reasons`` (array of reason codes). Lines are
+    filtered on plain flags first; the array is built only for rejected lines.
     """
-    raw = sales_raw.select(
-        *[F.col(c).alias(f"raw_{c}") if c in ("units_sold", "sales_amount") else F.col(c)
-          for c in RAW_SALES_COLUMNS]
-    )
-    typed = raw.select(
-        "*",
+    typed = sales_raw.select(
+        *RAW_SALES_COLUMNS,
         P.sale_day("sale_date").alias("sale_day"),
-        P.whole_units("raw_units_sold").alias("units"),
-        P.money("raw_sales_amount").alias("amount"),
-    )
-    reasons = F.filter(
-        F.array(
-            F.when(F.col("sale_day").isNull(), F.lit("bad_sale_date")),
-            F.when(F.col("sale_day").isNotNull() & (F.col("sale_day") != F.col("date_key")),
-                   F.lit("late_line")),
-            F.when(F.coalesce(F.trim("store_id"), F.lit("")) == "", F.lit("missing_store")),
-            F.when(F.col("units").isNull(), F.lit("bad_units")),
-            F.when(F.col("amount").isNull(), F.lit("bad_amount")),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    return (
-        typed.withColumn("reasons", reasons)
-        .where(F.size("reasons") > 0)
-        .select(
-            "transaction_id", "store_id", "sale_date", "product_id", "product_name",
-            F.col("raw_units_sold").alias("units_sold"),
-            F.col("raw_sales_amount").alias("sales_amount"),
-            "date_key", "file_name", "reasons",
-        )
+        P.whole_units("units_sold").alias("_units"),
+        P.money("sales_amount").alias("_amount"),
+    ).withColumnsRenamed({"units_sold": "_raw_units", "sales_amount": "_raw_amount"}).withColumnsRenamed(
+        {"_units": "units_sold", "_amount": "sales_amount"})
+    flags = _reason_flags()
+    flagged = typed.select("*", *[cond.alias(f"_is_{name}") for name, cond in flags.items()])
+    any_flag = F.lit(False)
+    for name in flags:
+        any_flag = any_flag | F.col(f"_is_{name}")
+    empty = F.array().cast("array<string>")
+    reasons = F.concat(*[F.when(F.col(f"_is_{name}"), F.array(F.lit(name))).otherwise(empty)
+                         for name in flags])
+    return flagged.where(any_flag).select(
+        "transaction_id", "store_id", "sale_date", "product_id", "product_name",
+        F.col("_raw_units").alias("units_sold"), F.col("_raw_amount").alias("sales_amount"),
+        "date_key", "file_name", reasons.alias("reasons"),
     )
 
 
@@ -397,12 +387,22 @@ def run_clean_sales(spark: SparkSession, root: str) -> DataFrame:
     return clean_sales(read_table(spark, root, "sales_raw"))
 
 
+def quarantine_counts(quarantine: DataFrame) -> DataFrame:
+    """Lines per (landing day, file, reason) from a quarantine table (rejected lines only)."""
+    return (quarantine.select("date_key", "file_name", F.explode("reasons").alias("reason"))
+            .groupBy("date_key", "file_name", "reason").agg(F.count(F.lit(1)).alias("lines")))
+
+
 def run_sales_reject_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine rejected lines in a fresh shared folder and return the counts per file and reason."""
+    """Quarantine rejected lines in a fresh shared folder, then count them per file and reason.
+
+    The landed lines are read once; the counts come from the (much smaller)
+    quarantine table just written.
+    """
     use_utc(spark)
-    sales_raw = read_table(spark, root, "sales_raw")
-    quarantine_rejects(sales_raw, scratch_path(spark, "sales_quarantine"))
-    return sales_reject_counts(sales_raw)
+    path = scratch_path(spark, "sales_quarantine")
+    quarantine_rejects(read_table(spark, root, "sales_raw"), path)
+    return quarantine_counts(spark.read.parquet(path)).select("date_key", "file_name", "reason", "lines")
 
 
 def run_duplicate_sales_lines(spark: SparkSession, root: str) -> DataFrame:
