@@ -69,7 +69,14 @@ def ensure_on_executors(spark: SparkSession) -> None:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="run-"), "meteomart.zip")
+    shared = shared_root(spark)
+    local_shared = shared[len("file:"):] if shared.startswith("file:") else shared
+    if "://" in shared or not os.path.isdir(local_shared):
+        folder = tempfile.mkdtemp(prefix="run-")
+    else:
+        folder = os.path.join(local_shared, "meteomart-pyfiles", uuid.uuid4().hex)
+        os.makedirs(folder)
+    archive = os.path.join(folder, "meteomart.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(package_dir):
             for name in names:
