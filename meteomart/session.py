@@ -85,3 +85,26 @@ def ensure_on_executors(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
+                     target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Spark settings sized for a data volume, to pass to the session builder.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` so a
+    task's data fits comfortably in executor memory; the shuffle partition
+    count is at least two waves of tasks. Adaptive execution then coalesces
+    small shuffle partitions and splits skewed ones at run time.
+    """
+    slots = max(1, executor_cores * executors)
+    partitions = max(2 * slots, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
