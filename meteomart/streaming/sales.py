@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.operators.gold import GOLD_COLUMNS, eligible_sales, prepared_weather
+from meteomart.operators.gold import (
+    BROADCAST_WEATHER_MAX_ROWS, GOLD_COLUMNS, eligible_sales, prepared_weather,
+)
 from meteomart.operators.sales import clean_sales
 from meteomart.operators.weather import silver_weather
 from meteomart.plans.layers import read_layer
@@ -18,11 +20,13 @@ def gold_stream(sales_stream: DataFrame, weather: DataFrame) -> DataFrame:
     """Gold rows of a sales stream joined to static, prepared weather (a stream-static join).
 
     Lines are matched exactly as the batch build matches them: late lines
-    (sale day not equal to landing day) are left out in both.
+    (sale day not equal to landing day) are left out in both. The weather
+    table is broadcast only after its row count is checked.
     """
     lines = eligible_sales(sales_stream).select(
         "store_id", "date_key", "product_name", "units_sold", "sales_amount")
-    joined = lines.join(F.broadcast(weather), ["store_id", "date_key"], "inner")
+    side = F.broadcast(weather) if weather.count() <= BROADCAST_WEATHER_MAX_ROWS else weather
+    joined = lines.join(side, ["store_id", "date_key"], "inner")
     return joined.select(*GOLD_COLUMNS[:-1], F.col("date_key").alias("sale_date"))
 
 
