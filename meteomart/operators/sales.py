@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions import parsing as P
 from meteomart.functions.text import transaction_id
+from meteomart.operators.joins import broadcast_if_small
 from meteomart.operators.sequence import dense_positions
 from meteomart.session import scratch_path, use_utc
 from meteomart.tables import read_table
@@ -255,8 +256,8 @@ FROM sales_raw WHERE store_id IS NOT NULL GROUP BY store_id
 def enrich_sales_products(sales_raw: DataFrame, product_master: DataFrame) -> DataFrame:
     """Left join every line to the product dimension on exact product id.
 
-    The dimension is bounded (it does not grow with sales), so it is broadcast
-    and the fact side is never shuffled.
+    The dimension is small (it does not grow with sales); after a size check
+    it is broadcast, so the fact side is never shuffled.
     """
     products = product_master.select(
         "product_id",
@@ -265,7 +266,7 @@ def enrich_sales_products(sales_raw: DataFrame, product_master: DataFrame) -> Da
         "category",
         F.col("name").alias("master_name"),
     )
-    return sales_raw.join(F.broadcast(products), "product_id", "left").select(
+    return sales_raw.join(broadcast_if_small(products), "product_id", "left").select(
         *RAW_SALES_COLUMNS, "unit_price", "base_units", "category", "master_name"
     )
 
@@ -295,7 +296,7 @@ def sales_amount_mismatches(sales_raw: DataFrame, product_master: DataFrame) ->
     clean = clean_sales(sales_raw).select("date_key", "product_id", "units_sold", "sales_amount")
     prices = product_master.select("product_id", "price")
     checked = (
-        clean.join(F.broadcast(prices), "product_id", "inner")
+        clean.join(broadcast_if_small(prices), "product_id", "inner")
         .where(F.col("units_sold").isNotNull() & F.col("sales_amount").isNotNull()
                & F.col("price").isNotNull())
         .withColumn("diff", F.abs(F.col("sales_amount") - P.line_amount("units_sold", "price")))
