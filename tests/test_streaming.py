@@ -127,3 +127,15 @@ def test_export_on_signal_replaces_days_once_across_restarts(spark, root, tmp_pa
     assert new.agg(F.min("row_key")).first()[0] > served.agg(F.max("row_key")).first()[0]
     assert spark.read.parquet(rejects).select("signal_id").distinct().count() == \
         signals.signal_rejects(sig).where("not valid").count()
+
+
+def test_daily_revenue_state_survives_restart(spark, root, tmp_path):
+    sales = read_table(spark, root, "sales_raw")
+    landing, staging = str(tmp_path / "landing"), str(tmp_path / "staging")
+    sink, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
+    early = F.col("date_key") < F.lit("2024-02-15").cast("date")
+    _drop(sales.where(early), landing, "a", staging)
+    sales_stream.streaming_daily_revenue(spark, file_stream(spark, landing, like=sales), sink, ck)
+    _drop(sales.where(~early), landing, "b", staging)
+    result = sales_stream.streaming_daily_revenue(spark, file_stream(spark, landing, like=sales), sink, ck)
+    assert_same(result, duck_over(root), sales_stream.STREAMING_DAILY_REVENUE_SQL)
