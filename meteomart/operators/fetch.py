@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.functions.parsing import plain_decimal
@@ -20,7 +20,7 @@ class InvalidCoordinates(ValueError):
     """Raised in strict mode when any store has an unusable coordinate."""
 
 
-def _coordinate_reason() -> F.Column:
+def _coordinate_reason() -> Column:
     lat_ok = F.coalesce(plain_decimal("latitude"), F.lit(False))
     lon_ok = F.coalesce(plain_decimal("longitude"), F.lit(False))
     return (
@@ -167,7 +167,7 @@ def https_fetcher(api_key: str, base_url: str, timeout: float = 10.0) -> Callabl
 
 # ---------------------------------------------------------------- fetch log
 
-def _status() -> F.Column:
+def _status() -> Column:
     return F.lower(F.trim("status"))
 
 
@@ -195,7 +195,7 @@ FROM fetch_log GROUP BY date_key, store_id
 """
 
 
-def error_kind(message: F.Column) -> F.Column:
+def error_kind(message: Column) -> Column:
     """http_NNN, timeout, storage or other, from an error message."""
     code = F.regexp_extract(message, r"^(\d{3}) ", 1)
     return (
