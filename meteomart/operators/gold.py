@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteomart.operators.days import only_days
 from meteomart.operators.sales import CLEAN_SALES_SQL, clean_sales
 from meteomart.operators.weather import USABLE_WEATHER_SQL, SILVER_WEATHER_SQL, silver_weather, usable_weather
 from meteomart.session import checkpointed, use_utc
@@ -48,22 +49,16 @@ def check_sales_columns(sales_raw: DataFrame) -> None:
         )
 
 
-def _only_days(df: DataFrame, days: Sequence[str] | None, column: str = "date_key") -> DataFrame:
-    if days is None:
-        return df
-    return df.where(F.col(column).isin([F.lit(d).cast("date") for d in days]))
-
-
 def eligible_sales(sales_raw: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
     """Typed lines whose sale day is real and equals their landing day."""
-    clean = clean_sales(_only_days(sales_raw, days))
+    clean = clean_sales(only_days(sales_raw, days))
     return clean.where(F.col("sale_day") == F.col("date_key"))
 
 
 def weather_for_join(weather_payload: DataFrame, zone: str = "UTC",
                      days: Sequence[str] | None = None, check_unique: bool = True) -> DataFrame:
     """Usable weather of the raw documents, ready to join (see ``prepared_weather``)."""
-    return prepared_weather(silver_weather(_only_days(weather_payload, days)), zone, check_unique)
+    return prepared_weather(silver_weather(only_days(weather_payload, days)), zone, check_unique)
 
 
 def prepared_weather(silver: DataFrame, zone: str = "UTC", check_unique: bool = True) -> DataFrame:
@@ -117,7 +112,7 @@ def join_weather(facts: DataFrame, weather: DataFrame, how: str = "inner",
 def gold_rows(sales_raw: DataFrame, weather_payload: DataFrame, zone: str = "UTC",
               days: Sequence[str] | None = None) -> DataFrame:
     """Each eligible sales line with its store-day weather; repeats are kept."""
-    return gold_from_silver(sales_raw, silver_weather(_only_days(weather_payload, days)), zone, days)
+    return gold_from_silver(sales_raw, silver_weather(only_days(weather_payload, days)), zone, days)
 
 
 def gold_from_silver(sales_raw: DataFrame, silver: DataFrame, zone: str = "UTC",
@@ -127,7 +122,7 @@ def gold_from_silver(sales_raw: DataFrame, silver: DataFrame, zone: str = "UTC",
     sales = eligible_sales(sales_raw, days).select(
         "store_id", "date_key", "product_name", "units_sold", "sales_amount"
     )
-    weather = prepared_weather(_only_days(silver, days), zone)
+    weather = prepared_weather(only_days(silver, days), zone)
     joined = join_weather(sales, weather)
     return joined.select(*GOLD_COLUMNS[:-1], F.col("date_key").alias("sale_date"))
 
