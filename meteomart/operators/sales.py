@@ -82,9 +82,8 @@ def sales_rejects(sales_raw: DataFrame) -> DataFrame:
         P.sale_day("sale_date").alias("sale_day"),
         P.whole_units("units_sold").alias("_units"),
         P.money("sales_amount").alias("_amount"),
-    ).withColumnsRenamed({"units_sold": "_raw_units", "sales_amount": "_raw_amount"}).withColumnsRenamed(
-        {"_units": "units_sold", "_amount": "sales_amount"})
-    flags = _reason_flags()
+    )
+    flags = _reason_flags(units="_units", amount="_amount")
     flagged = typed.select("*", *[cond.alias(f"_is_{name}") for name, cond in flags.items()])
     any_flag = F.lit(False)
     for name in flags:
@@ -93,9 +92,7 @@ def sales_rejects(sales_raw: DataFrame) -> DataFrame:
     reasons = F.concat(*[F.when(F.col(f"_is_{name}"), F.array(F.lit(name))).otherwise(empty)
                          for name in flags])
     return flagged.where(any_flag).select(
-        "transaction_id", "store_id", "sale_date", "product_id", "product_name",
-        F.col("_raw_units").alias("units_sold"), F.col("_raw_amount").alias("sales_amount"),
-        "date_key", "file_name", reasons.alias("reasons"),
+        *RAW_SALES_COLUMNS, reasons.alias("reasons"),
     )
 
 
@@ -105,14 +102,15 @@ def quarantine_rejects(sales_raw: DataFrame, path: str) -> None:
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
-def _reason_flags() -> dict[str, Column]:
+def _reason_flags(units: str = "units_sold", amount: str = "sales_amount") -> dict[str, Column]:
+    """Reject reasons as conditions over typed lines (``units`` and ``amount`` name the typed values)."""
     day, landed = F.col("sale_day"), F.col("date_key")
     return {
         "bad_sale_date": day.isNull(),
         "late_line": day.isNotNull() & (day != landed),
         "missing_store": F.coalesce(F.trim("store_id"), F.lit("")) == "",
-        "bad_units": F.col("units_sold").isNull(),
-        "bad_amount": F.col("sales_amount").isNull(),
+        "bad_units": F.col(units).isNull(),
+        "bad_amount": F.col(amount).isNull(),
     }
 
 
