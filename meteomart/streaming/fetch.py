@@ -10,31 +10,44 @@ from meteomart.streaming.runner import drain, file_stream
 from meteomart.streaming.sales import overwrite_sink
 
 
-def fetch_health(fetch_stream: DataFrame) -> DataFrame:
-    """Attempts, errors, distinct stores and failure rate per UTC calendar day window.
+def _day_window(stream: DataFrame) -> DataFrame:
+    return stream.withColumn("window_start", F.window("requested_at", "1 day").start)
 
-    No watermark: every attempt counts however late it arrives. Distinct
-    stores are kept as a per-day set, bounded by the number of stores.
-    """
+
+def fetch_attempt_counts(fetch_stream: DataFrame) -> DataFrame:
+    """Attempts and errors per UTC calendar day; no watermark, so every late row counts."""
     status = F.lower(F.trim("status"))
-    g = fetch_stream.groupBy(F.window("requested_at", "1 day")).agg(
+    return _day_window(fetch_stream).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(status == "error", True)).alias("errors"),
-        F.collect_set("store_id").alias("_stores"),
-    )
-    return g.select(
-        F.col("window.start").alias("window_start"), "attempts", "errors",
-        F.size("_stores").cast("bigint").alias("stores"),
-        (F.col("errors") / F.col("attempts")).alias("failure_rate"),
     )
 
 
+def fetch_store_counts(fetch_stream: DataFrame) -> DataFrame:
+    """Distinct stores per UTC day: (day, store) pairs are deduplicated in keyed state first.
+
+    The dedupe state is spread over state-store partitions by (day, store),
+    so no single group ever holds a day's whole store list.
+    """
+    pairs = _day_window(fetch_stream).select("window_start", "store_id").dropDuplicates(
+        ["window_start", "store_id"])
+    return pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("stores"))
+
+
 def streaming_fetch_health(spark: SparkSession, fetch_stream: DataFrame, sink: str,
                            checkpoint: str) -> DataFrame:
-    writer = fetch_health(fetch_stream).writeStream.outputMode("complete").foreachBatch(
-        overwrite_sink(sink))
-    drain(writer, checkpoint)
-    return spark.read.parquet(sink)
+    """Run both per-day streams to completion and combine their (per-day, small) results."""
+    for name, frame in (("attempts", fetch_attempt_counts(fetch_stream)),
+                        ("stores", fetch_store_counts(fetch_stream))):
+        writer = frame.writeStream.outputMode("complete").foreachBatch(overwrite_sink(f"{sink}/{name}"))
+        drain(writer, f"{checkpoint}/{name}")
+    counts = spark.read.parquet(f"{sink}/attempts")
+    stores = spark.read.parquet(f"{sink}/stores")
+    return counts.join(stores, "window_start", "left").select(
+        "window_start", "attempts", "errors",
+        F.coalesce("stores", F.lit(0)).cast("bigint").alias("stores"),
+        (F.col("errors") / F.col("attempts")).alias("failure_rate"),
+    )
 
 
 STREAMING_FETCH_HEALTH_SQL = """
