@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.functions.parsing import half_even_whole
@@ -16,16 +16,14 @@ class InvalidWeights(ValueError):
 def normalize_product_weights(products: DataFrame) -> DataFrame:
     """Each weight divided by the total of non-null weights, so probabilities sum to one.
 
-    The dimension is bounded (it does not grow with sales), so the total is a
-    window over the whole table rather than a join.
+    The total is one distributed sum (a single number reaches the driver);
+    the division then runs per row without any single-partition step.
     """
-    total = F.sum("prob_weight").over(Window.partitionBy())
-    out = products.select("product_id", "prob_weight", total.alias("_total"))
-    check = out.agg(F.max("_total")).first()[0]
-    if check is None or check == 0:
+    total = products.agg(F.sum("prob_weight")).first()[0]
+    if total is None or total == 0:
         raise InvalidWeights("product weights sum to zero or are all null")
-    return out.select("product_id", "prob_weight",
-                      (F.col("prob_weight") / F.col("_total")).alias("probability"))
+    return products.select("product_id", "prob_weight",
+                           (F.col("prob_weight") / F.lit(float(total))).alias("probability"))
 
 
 NORMALIZE_PRODUCT_WEIGHTS_SQL = """
