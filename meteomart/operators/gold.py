@@ -156,7 +156,12 @@ def daily_store_sales_weather(sales_raw: DataFrame, weather_payload: DataFrame,
     (map-side partial aggregation) before the join, so only one row per
     store-day meets the weather table.
     """
-    weather = weather_for_join(weather_payload, zone)
+    return daily_from_silver(sales_raw, silver_weather(weather_payload), zone)
+
+
+def daily_from_silver(sales_raw: DataFrame, silver: DataFrame, zone: str = "UTC") -> DataFrame:
+    """``daily_store_sales_weather`` from an existing silver layer."""
+    weather = prepared_weather(silver, zone)
     totals = store_day_sales(eligible_sales(sales_raw))
     return join_weather(totals, weather).select(
         "store_id", "date_key", "lines", "units", "revenue", *WEATHER_COLUMNS
@@ -174,13 +179,11 @@ FROM ({GOLD_SQL}) g GROUP BY store_id, date_key
 
 def gold_stage_counts(sales_raw: DataFrame, weather_payload: DataFrame) -> DataFrame:
     """Per day: silver weather rows seen, sales lines landed and gold rows produced."""
-    weather_rows = silver_weather(weather_payload).groupBy("date_key").agg(
-        F.count(F.lit(1)).alias("weather_rows"))
+    silver = checkpointed(silver_weather(weather_payload))
+    weather_rows = silver.groupBy("date_key").agg(F.count(F.lit(1)).alias("weather_rows"))
     sales_rows = sales_raw.groupBy("date_key").agg(F.count(F.lit(1)).alias("sales_rows"))
-    gold = (
-        daily_store_sales_weather(sales_raw, weather_payload)
-        .groupBy("date_key").agg(F.sum("lines").alias("gold_rows"))
-    )
+    gold = daily_from_silver(sales_raw, silver).groupBy("date_key").agg(
+        F.sum("lines").alias("gold_rows"))
     out = weather_rows.join(sales_rows, "date_key", "full").join(gold, "date_key", "left")
     return out.select(
         "date_key",
