@@ -107,4 +107,6 @@ def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Remove checkpoint files once the DataFrames that made them are gone.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
