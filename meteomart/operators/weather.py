@@ -234,6 +234,25 @@ def payload_schema_drift(weather_payload: DataFrame, cut_day: str = "2024-02-01"
     return kinds.select("path", "base_kinds", "new_kinds", change.alias("change"))
 
 
+PAYLOAD_SCHEMA_DRIFT_SQL = r"""
+WITH docs AS (SELECT CASE WHEN date_key < DATE '2024-02-01' THEN 'base' ELSE 'new' END AS period, payload
+              FROM weather_payload WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+t AS (SELECT d.period, regexp_replace(substr(j.fullkey, 3), '\[[0-9]+\]', '[]', 'g') AS path,
+             CASE j.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+      FROM docs d, json_tree(d.payload) j
+      WHERE j.fullkey <> '$' AND NOT ends_with(j.fullkey, ']')),
+k AS (SELECT path,
+             coalesce(list_sort(list(DISTINCT kind) FILTER (WHERE period = 'base')), []) AS base_kinds,
+             coalesce(list_sort(list(DISTINCT kind) FILTER (WHERE period = 'new')), []) AS new_kinds
+      FROM t GROUP BY path)
+SELECT path, base_kinds, new_kinds,
+       CASE WHEN len(base_kinds) = 0 THEN 'added' WHEN len(new_kinds) = 0 THEN 'removed'
+            WHEN base_kinds <> new_kinds THEN 'retyped' ELSE 'same' END AS change
+FROM k
+"""
+
+
 def weather_refetch_changes(weather_payload: DataFrame) -> DataFrame:
     """For store-days fetched more than once: what the last document changed versus the first."""
     g = weather_payload.distinct().groupBy("date_key", "store_id").agg(
