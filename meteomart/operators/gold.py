@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteomart.functions.weather import parse_document
 from meteomart.operators.days import only_days
 from meteomart.operators.sales import CLEAN_SALES_SQL, clean_sales
-from meteomart.operators.weather import USABLE_WEATHER_SQL, SILVER_WEATHER_SQL, silver_weather, usable_weather
+from meteomart.operators.weather import (
+    SILVER_WEATHER_SQL, USABLE_WEATHER_SQL, flatten_weather, latest_documents, silver_weather,
+    usable_weather,
+)
 from meteomart.session import checkpointed, use_utc
 from meteomart.tables import read_table
 
@@ -298,12 +302,9 @@ def store_day_gaps(sales_raw: DataFrame, weather_payload: DataFrame) -> DataFram
     'no_timestamp' (no observation time) and 'other_day' (observed on
     another UTC day than its folder).
     """
-    from meteomart.functions.weather import parse_document
-    from meteomart.operators.weather import latest_documents
-
-    docs = latest_documents(weather_payload)
+    docs = checkpointed(latest_documents(weather_payload))
     parsed = docs.select("store_id", "date_key", parse_document("payload").alias("_d"))
-    silver = silver_weather(weather_payload).select("store_id", "date_key", "timestamp")
+    silver = flatten_weather(docs).select("store_id", "date_key", "timestamp")
     state = parsed.join(silver, ["store_id", "date_key"], "left").select(
         "store_id", "date_key",
         F.when(F.col("_d").isNull(), "invalid_json")
