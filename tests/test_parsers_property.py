@@ -75,3 +75,22 @@ def test_parsers_follow_the_rules(spark, rows):
         assert g.u == units_rule(u), (u, g.u)
         assert g.a == amount_rule(a), (a, g.a)
         assert g.t == day_rule(t), (t, g.t)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-2, 2) | st.none()),
+                min_size=1, max_size=60),
+       st.integers(1, 6), st.integers(-5, 100))
+def test_gapless_positions_match_a_sorted_enumeration(spark, rows, parts, start):
+    from meteomart.operators.sequence import dense_positions
+
+    df = spark.createDataFrame(rows, "g string, v int").repartition(parts)
+    out = dense_positions(df, ["v"], group_cols=["g"], position_col="p", start=start, num_partitions=parts)
+    got = sorted((r.g is not None, r.g or "", r.p, r.v is not None, r.v) for r in out.collect())
+    want = []
+    groups = sorted({g for g, _ in rows}, key=lambda g: (g is not None, g or ""))
+    for g in groups:
+        vals = sorted((v for gg, v in rows if gg == g), key=lambda v: (v is not None, v if v is not None else 0))
+        for i, v in enumerate(vals):
+            want.append((g is not None, g or "", start + i, v is not None, v))
+    assert got == sorted(want)
