@@ -137,7 +137,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     path = scratch_path(spark, "candidates")
     members.write.parquet(path)
     members = spark.read.parquet(path)
-    texts = (source.alias("s").join(members.alias("m"), F.col("s.text_hash").eqNullSafe(F.col("m.text_hash"))
+    # Candidates grow with the corpus, so both sides are dealt out by the text's hash at any size.
+    texts = (source.alias("s").join(members.alias("m").hint("merge"), F.col("s.text_hash").eqNullSafe(F.col("m.text_hash"))
                                     & F.col("s.doc_id").eqNullSafe(F.col("m.doc_id")))
              .select("m.class", "m.component", "m.width", "m.copies", "m.block", "s.text")
              .dropDuplicates(["class"]))  # the same row may be there twice
