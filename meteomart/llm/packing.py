@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteomart.llm.text import table_partitions, utf8_values
+from meteomart.llm.text import slices, table_partitions, utf8_values
 from meteomart.llm.tokens import tokenizer
 from meteomart.session import ensure_on_executors, scratch_path
 from meteomart.tables import read_table
@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
 
     def cut(batches):
         encoder = tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, ids in enumerate(encoder.encode(utf8_values(batch.column("text")))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")

@@ -120,6 +120,13 @@ def utf8_values(column: pa.Array) -> list[bytes]:
     return [v or b"" for v in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that what a task builds from them stays small beside the texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def annotate(docs: DataFrame, text: str, fields: str,
              fn: Callable[[list[bytes]], dict[str, list]]) -> DataFrame:
     """Columns ``row`` (the whole input row) and ``found`` (what ``fn`` gives for its text).
@@ -134,7 +141,7 @@ def annotate(docs: DataFrame, text: str, fields: str,
     kinds = {f.name: to_arrow_type(f.dataType) for f in found.fields}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             got = fn(utf8_values(batch.column(1)))
             columns = [pa.array(got[name], type=kind) for name, kind in kinds.items()]
             yield pa.RecordBatch.from_arrays(

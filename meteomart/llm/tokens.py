@@ -9,7 +9,7 @@ from codecs import charmap_decode
 
 import numpy as np
 
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 500_000
 #: Lower-case Latin letters alone: the tokenizer's text cleaning and splitting leave such a word as it is,
 #: so it can go straight to the merge rules.
 _CLEAN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+").fullmatch
@@ -19,7 +19,7 @@ _tokenizers: dict[str, "WordTokenizer"] = {}
 class WordTokenizer:
     """A tokenizer for vocabularies that drop white space, so words can be encoded one by one.
 
-    The ids of words seen before are kept, up to a million words; then it starts anew.
+    The ids of words seen before are kept, up to half a million words or so; then it starts anew.
     """
 
     def __init__(self, path: str):

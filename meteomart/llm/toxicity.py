@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.llm.text import annotate, split_words, utf8_values
+from meteomart.llm.text import annotate, slices, split_words, utf8_values
 from meteomart.session import ensure_on_executors
 from meteomart.tables import read_table
 
@@ -78,11 +78,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 def _candidate_features(sample: DataFrame, min_docs: int, max_features: int) -> np.ndarray:
     """Features that toxic documents have clearly more often than others, strongest first."""
     def count(batches):
-        for batch in batches:
+        for batch in slices(batches, 2000):
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             found = [np.unique(_sentences(t)[0]) for t in utf8_values(batch.column("text"))]
-            if not found:
-                continue
             sizes = [len(f) for f in found]
             names, at = np.unique(np.concatenate(found), return_inverse=True)
             n = np.bincount(at, minlength=len(names))
@@ -145,7 +143,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
     known = _candidate_features(sample, min_docs, max_features)
 
     def encode(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = [_active(*_sentences(t)[:2], known) for t in utf8_values(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic").cast(pa.int64()),

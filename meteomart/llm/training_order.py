@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteomart.llm.text import mix, utf8_values
+from meteomart.llm.text import mix, slices, utf8_values
 from meteomart.llm.tokens import tokenizer
 from meteomart.session import ensure_on_executors, scratch_path
 from meteomart.tables import read_table
@@ -66,19 +66,17 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
                  pa.array([b.tobytes() for b in blocks], pa.binary())], names=["part", "place", "doc_ids", "tokens"])
 
         ids: list = []
-        for batch in batches:
-            for a in range(0, batch.num_rows, 1000):
-                some = batch.slice(a, 1000)
-                carried = [ids[i] for i in dict.fromkeys(owners.tolist())]
-                owners = np.unique(owners, return_inverse=True)[1] if len(owners) else owners
-                encoded = encoder.encode(utf8_values(some.column("text")))
-                ids = carried + some.column("doc_id").to_pylist()
-                rest = np.concatenate([rest, *(np.append(e, end_id).astype("<u2") for e in encoded)])
-                owners = np.concatenate([owners, np.repeat(np.arange(len(carried), len(ids)),
-                                                           [len(e) + 1 for e in encoded])])
-                whole = len(rest) // length
-                yield rows(whole)
-                place, rest, owners = place + whole, rest[whole * length:], owners[whole * length:]
+        for batch in slices(batches):
+            carried = [ids[i] for i in dict.fromkeys(owners.tolist())]
+            owners = np.unique(owners, return_inverse=True)[1] if len(owners) else owners
+            encoded = encoder.encode(utf8_values(batch.column("text")))
+            ids = carried + batch.column("doc_id").to_pylist()
+            rest = np.concatenate([rest, *(np.append(e, end_id).astype("<u2") for e in encoded)])
+            owners = np.concatenate([owners, np.repeat(np.arange(len(carried), len(ids)),
+                                                       [len(e) + 1 for e in encoded])])
+            whole = len(rest) // length
+            yield rows(whole)
+            place, rest, owners = place + whole, rest[whole * length:], owners[whole * length:]
         if len(rest):
             missing = length - len(rest)
             rest = np.append(rest, np.full(missing, end_id, "<u2"))
