@@ -74,5 +74,5 @@ def format_sale_time(day: Column | str, seconds: Column | str) -> Column:
 
 
 def line_amount(units: Column | str, price: Column | str) -> Column:
-    """Units times unit price as an exact decimal with two places."""
-    return (_col(units).cast("decimal(10,0)") * _col(price)).cast("decimal(18,2)")
+    """Units times unit price as an exact decimal with two places, wide enough for any units and price."""
+    return (_col(units).cast("decimal(10,0)") * _col(price)).cast("decimal(22,2)")

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 # Epoch values strictly above this are milliseconds, the rest seconds.
 MILLISECOND_EPOCH_THRESHOLD = 10**12
+# The last second that a timestamp of 64-bit microseconds can hold.
+LAST_SECOND = (2**63 - 1) // 10**6
 # Conditions that count as a wet day.
 WET_CONDITIONS = ("Rain", "Drizzle", "Thunderstorm")
 
 
 def parse_document(c: Column | str) -> Column:
-    """Parse JSON text to VARIANT; null when the text is not valid JSON."""
+    """Parse JSON text to VARIANT; null when the text as a whole is not one valid JSON value.
+
+    The parser stops after the first value. Wrapped in an array and in an
+    object, a text with anything behind that value no longer parses in both.
+    """
     text = F.col(c) if isinstance(c, str) else c
-    return F.try_parse_json(text)
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(text))
 
 
 def is_object(v: Column) -> Column:
@@ -41,10 +49,10 @@ def kind(v: Column) -> Column:
 
 
 def epoch_to_timestamp(dt: Column) -> Column:
-    """Seconds or milliseconds since the epoch to a whole-second timestamp."""
+    """Seconds or milliseconds since the epoch to a whole-second timestamp; null beyond what it can hold."""
     whole_seconds = ((dt - F.pmod(dt, F.lit(1000))) / 1000).cast("bigint")
     seconds = F.when(dt > F.lit(MILLISECOND_EPOCH_THRESHOLD), whole_seconds).otherwise(dt)
-    return F.timestamp_seconds(seconds)
+    return F.timestamp_seconds(F.when(F.abs(seconds) <= F.lit(LAST_SECOND), seconds))
 
 
 def observation_day(ts: Column, zone: str = "UTC") -> Column:

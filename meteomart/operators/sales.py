@@ -97,9 +97,13 @@ def sales_rejects(sales_raw: DataFrame) -> DataFrame:
 
 
 def quarantine_rejects(sales_raw: DataFrame, path: str) -> None:
-    """Write every rejected line with its reasons to a day-partitioned quarantine table."""
-    (sales_rejects(sales_raw).hint("rebalance", "date_key").write.partitionBy("date_key")
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
+    """Write every rejected line with its reasons to a day-partitioned quarantine table.
+
+    Each landing day of ``sales_raw`` is replaced, also one without rejects.
+    """
+    from meteomart.plans.layers import days_of, replace_days
+
+    replace_days(sales_rejects(sales_raw), path, days_of(sales_raw, None))
 
 
 def _reason_flags(units: str = "units_sold", amount: str = "sales_amount") -> dict[str, Column]:
@@ -230,17 +234,10 @@ def approx_distinct_products_per_store(sales_raw: DataFrame) -> DataFrame:
     estimated. Exactness also covers small stores, where a sketch's collisions
     would be visible.
     """
-    s = sales_raw.where(F.col("store_id").isNotNull()).select("store_id", "product_id")
-    lines = s.groupBy("store_id").agg(F.count(F.lit(1)).alias("lines"))
-    pairs = (
-        s.where(F.col("product_id").isNotNull()).distinct()
-        .groupBy("store_id").agg(F.count(F.lit(1)).alias("approx_products"))
-    )
-    return (
-        lines.join(pairs, "store_id", "left")
-        .select("store_id", "lines",
-                F.coalesce("approx_products", F.lit(0)).cast("bigint").alias("approx_products"))
-    )
+    pairs = (sales_raw.where(F.col("store_id").isNotNull()).groupBy("store_id", "product_id")
+             .agg(F.count(F.lit(1)).alias("lines")))
+    return pairs.groupBy("store_id").agg(F.sum("lines").alias("lines"),
+                                         F.count("product_id").alias("approx_products"))
 
 
 APPROX_DISTINCT_PRODUCTS_PER_STORE_SQL = """
@@ -302,7 +299,7 @@ def sales_amount_mismatches(sales_raw: DataFrame, product_master: DataFrame) ->
     return checked.groupBy("date_key", "product_id").agg(
         F.count(F.lit(1)).alias("checked"),
         F.count(F.when(F.col("diff") != 0, True)).alias("mismatched"),
-        F.max("diff").cast("decimal(18,2)").alias("max_abs_diff"),
+        F.max("diff").try_cast("decimal(18,2)").alias("max_abs_diff"),  # null beyond that type
     )
 
 
@@ -400,8 +397,10 @@ def run_sales_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     path = scratch_path(spark, "sales_quarantine")
-    quarantine_rejects(read_table(spark, root, "sales_raw"), path)
-    return quarantine_counts(spark.read.parquet(path)).select("date_key", "file_name", "reason", "lines")
+    sales_raw = read_table(spark, root, "sales_raw")
+    quarantine_rejects(sales_raw, path)
+    rejects = spark.read.schema(sales_rejects(sales_raw).schema).parquet(path)
+    return quarantine_counts(rejects).select("date_key", "file_name", "reason", "lines")
 
 
 def run_duplicate_sales_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC so day boundaries do not depend on the host."""
+    """Pin the session time zone to UTC so day boundaries do not depend on the host.
+
+    JSON objects may repeat a key, as the format allows; the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:

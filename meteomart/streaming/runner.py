@@ -18,13 +18,22 @@ def drain(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder in whichever store its scheme names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def file_stream(spark: SparkSession, folder: str, glob: str | None = None,
                 like: DataFrame | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over the files of ``folder`` (optionally only those matching ``glob``).
 
-    The schema comes from ``like`` or from the files present now; a stream
+    A table named by ``glob`` may be one file or a folder of parts. The schema comes from ``like`` or from the files present now; a stream
     never infers it again, so later files must match.
     """
+    if glob and is_folder(spark, f"{folder.rstrip('/')}/{glob}"):
+        folder, glob = f"{folder.rstrip('/')}/{glob}", None
     reader = spark.readStream
     static = spark.read
     if glob:
