@@ -101,6 +101,9 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     order = [F.desc("length"), F.asc("doc_id"), F.asc("piece")]
+    path = scratch_path(spark, "pieces")
+    pieces.write.parquet(path)  # range partitioning reads its input twice; tokenising happens once
+    pieces = spark.read.parquet(path)
     path = scratch_path(spark, "ranked-pieces")
     (pieces.repartitionByRange(table_partitions(pieces), *order, F.xxhash64("start", "ids_crc32"))
      .sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id())
