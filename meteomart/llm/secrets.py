@@ -23,7 +23,7 @@ _NUMBERS = ("length", "runs", "run_share", "digit_share", "upper_share", "distin
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source",
                min_length: int = 16) -> DataFrame:
-    """Words of at least ``min_length`` characters with a digit or a long run of capitals: one row for each place.
+    """Words of at least ``min_length`` characters with a digit: one row for each place.
 
     ``word_index`` counts white-space separated words from 0. ``value`` is the
     word without quotes, closing punctuation and a leading ``name=``; ``around``
@@ -36,7 +36,7 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
         return F.coalesce(F.try_element_at("words", (F.col("hit.place") + 1 + step).cast("int")), F.lit(""))
 
     hits = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("place"))),
-                    lambda x: (F.length(x["word"]) >= min_length) & x["word"].rlike("[0-9]|[A-Z]{12}"))
+                    lambda x: (F.length(x["word"]) >= min_length) & x["word"].rlike("[0-9]"))
     before = F.when(F.col("hit.place") >= 2, at(-2)).otherwise("")
     just_before = F.when(F.col("hit.place") >= 1, at(-1)).otherwise("")
     found = (docs.where(F.col(f"`{text}`").rlike(rf"[^ \t-\r]{{{min_length},}}"))
