@@ -64,12 +64,14 @@ WHERE regexp_full_match(trim(latitude), '[+-]?\d+(\.\d+)?')
 
 
 def read_store_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the store dimension as header CSV, all text; a leading byte-order mark is ignored."""
-    schema = "store_id string, city string, province string, latitude string, longitude string, region string"
-    return (
-        spark.read.option("header", True).option("enforceSchema", True)
-        .option("encoding", "UTF-8").schema(schema).csv(path)
-    )
+    """Read the store dimension as header CSV, all text, by column name.
+
+    Columns may come in any order and beside others; a leading byte-order mark
+    is ignored. A missing column fails the read.
+    """
+    rows = spark.read.option("header", True).option("enforceSchema", False).option("encoding", "UTF-8").csv(path)
+    named = rows.toDF(*[name.lstrip("\ufeff").strip() for name in rows.columns])
+    return named.select("store_id", "city", "province", "latitude", "longitude", "region")
 
 
 # ---------------------------------------------------------------- fetching

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions.weather import parse_document
 from meteomart.operators.days import only_days
+from meteomart.operators.joins import BROADCAST_MAX_BYTES, data_bytes
 from meteomart.operators.sales import CLEAN_SALES_SQL, clean_sales
 from meteomart.operators.weather import (
     SILVER_WEATHER_SQL, USABLE_WEATHER_SQL, flatten_weather, latest_documents, silver_weather,
@@ -29,8 +30,6 @@ EXPECTED_SALES_COLUMNS = [
 # Columns the landing adds beside the file's own header: the day folder and the file.
 LANDING_COLUMNS = ("date_key", "file_name")
 WEATHER_COLUMNS = ["temperature_celsius", "humidity_percent", "weather_condition", "weather_description"]
-# Above this many weather rows the join falls back to a shuffle join (with AQE skew splitting).
-BROADCAST_WEATHER_MAX_ROWS = 4_000_000
 
 
 class SchemaMismatch(ValueError):
@@ -88,11 +87,11 @@ def prepared_weather(silver: DataFrame, zone: str = "UTC", check_unique: bool =
 
 
 def join_weather(facts: DataFrame, weather: DataFrame, how: str = "inner",
-                 broadcast_max_rows: int = BROADCAST_WEATHER_MAX_ROWS,
+                 broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
                  hot_key_rows: int = 5_000_000) -> DataFrame:
     """Equi-join facts to weather on (store_id, date_key).
 
-    Weather holds at most one row per store-day. When its checked row count
+    Weather holds at most one row per store-day. When its measured size
     is small enough it is broadcast, so the fact side (which may hold one hot
     store with a large share of lines) is never shuffled. Otherwise the join
     shuffles, with hot keys split out first: store-days with more than
@@ -101,8 +100,7 @@ def join_weather(facts: DataFrame, weather: DataFrame, how: str = "inner",
     remaining keys go through the shuffle join.
     """
     keys = ["store_id", "date_key"]
-    n = weather.count()
-    if n <= broadcast_max_rows:
+    if data_bytes(weather) <= broadcast_max_bytes:
         return facts.join(F.broadcast(weather), keys, how)
     hot = checkpointed(facts.groupBy(*keys).count().where(F.col("count") > hot_key_rows).select(*keys))
     if hot.limit(1).count() == 0:

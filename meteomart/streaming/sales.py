@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.operators.gold import (
-    BROADCAST_WEATHER_MAX_ROWS, GOLD_COLUMNS, eligible_sales, prepared_weather,
-)
+from meteomart.operators.gold import GOLD_COLUMNS, eligible_sales, prepared_weather
+from meteomart.operators.joins import BROADCAST_MAX_BYTES, data_bytes
 from meteomart.operators.sales import clean_sales
 from meteomart.operators.weather import silver_weather
 from meteomart.plans.layers import read_layer
@@ -16,17 +15,25 @@ from meteomart.streaming.runner import drain, file_stream
 from meteomart.tables import read_table
 
 
-def gold_stream(sales_stream: DataFrame, weather: DataFrame) -> DataFrame:
+def gold_stream(sales_stream: DataFrame, weather: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
+                salts: int = 16) -> DataFrame:
     """Gold rows of a sales stream joined to static, prepared weather (a stream-static join).
 
     Lines are matched exactly as the batch build matches them: late lines
     (sale day not equal to landing day) are left out in both. The weather
-    table is broadcast only after its row count is checked.
+    table is broadcast if it is small enough. Otherwise the lines of a store-day
+    are dealt over ``salts`` keys, each with its own copy of the weather row, so
+    that a hot store does not land in one task.
     """
     lines = eligible_sales(sales_stream).select(
         "store_id", "date_key", "product_name", "units_sold", "sales_amount")
-    side = F.broadcast(weather) if weather.count() <= BROADCAST_WEATHER_MAX_ROWS else weather
-    joined = lines.join(side, ["store_id", "date_key"], "inner")
+    keys = ["store_id", "date_key"]
+    if data_bytes(weather) <= broadcast_max_bytes:
+        joined = lines.join(F.broadcast(weather), keys, "inner")
+    else:
+        dealt = lines.withColumn("_salt", F.pmod(F.xxhash64("product_name", "units_sold", "sales_amount"), F.lit(salts)))
+        copies = weather.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        joined = dealt.join(copies, [*keys, "_salt"], "inner")
     return joined.select(*GOLD_COLUMNS[:-1], F.col("date_key").alias("sale_date"))
 
 

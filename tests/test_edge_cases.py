@@ -133,6 +133,14 @@ def test_store_csv_with_byte_order_mark(spark, tmp_path):
     assert row.store_id == "S1" and row.region == "West"
 
 
+def test_store_csv_is_read_by_column_name(spark, tmp_path):
+    path = tmp_path / "stores.csv"
+    path.write_text("latitude,region,store_id,opened,city,longitude,province\n13.7,West,S1,2020,A,100.5,B\n")
+    (row,) = fetch.read_store_csv(spark, str(path)).collect()
+    assert row.asDict() == {"store_id": "S1", "city": "A", "province": "B", "latitude": "13.7",
+                            "longitude": "100.5", "region": "West"}
+
+
 def test_redaction_masks_every_key(spark):
     # Made-up keys for the test.
     msgs = ["429 for url: http://x/w?lat=1&appid=SECRET1&units=metric", "appid=SECRET2", None,

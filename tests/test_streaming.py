@@ -129,6 +129,13 @@ def test_export_on_signal_replaces_days_once_across_restarts(spark, root, tmp_pa
         signals.signal_rejects(sig).where("not valid").count()
 
 
+def test_lines_dealt_over_copies_of_large_weather_match_the_same(spark, root):
+    sales = read_table(spark, root, "sales_raw")
+    observed = gold.prepared_weather(weather.silver_weather(read_table(spark, root, "weather_payload")), "UTC")
+    dealt = sales_stream.gold_stream(sales, observed, broadcast_max_bytes=0)
+    assert spark_rows(dealt)[1] == spark_rows(sales_stream.gold_stream(sales, observed))[1]
+
+
 def test_daily_revenue_state_survives_restart(spark, root, tmp_path):
     sales = read_table(spark, root, "sales_raw")
     landing, staging = str(tmp_path / "landing"), str(tmp_path / "staging")
