@@ -20,11 +20,12 @@ def _key(line: Column) -> Column:
 
 
 def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.02,
-                      min_pages: int = 10) -> DataFrame:
+                      min_pages: int = 3) -> DataFrame:
     """Per host, the keys of lines that more than ``ratio`` of its pages contain, and at least ``min_pages``.
 
-    Pages with the same text count once, so a page copied many times does not
-    turn its own content into a template. A host can have at most
+    Three pages are the fewest that tell a template from two versions of one
+    page. Pages with the same text count once, so a page copied many times does
+    not turn its own content into a template. A host can have at most
     ``lines per page / ratio`` such lines, however many pages it has. Pages
     without a host are compared with nothing.
     """
@@ -39,7 +40,7 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.02,
-                     min_pages: int = 10) -> DataFrame:
+                     min_pages: int = 3) -> DataFrame:
     """The pages without the template lines of their host, as columns ``row`` and ``found``.
 
     ``row`` is the input row. ``found`` holds the remaining ``text`` (null stays
@@ -65,7 +66,7 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
 
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that its source puts on more than one page in fifty."""
+    """Every document without the lines that its source puts on more than one page in fifty, and on three or more."""
     found = drop_boilerplate(read_table(spark, root, "documents").select("doc_id", "source", "text"))
     return found.select("row.doc_id", "row.source", "found.text", "found.n_removed")
 

@@ -294,6 +294,16 @@ def test_template_lines_go_and_copies_stay_whole(spark):
     assert got[900].text is None and got[901].text == ""
 
 
+def test_small_sites_lose_their_template_too(spark):
+    rng = random.Random(18)
+    own = {i: " ".join(prose(rng, 9)) for i in range(8)}
+    rows = [(i, f"Home | News\n{own[i]}", "small" if i < 5 else "tiny") for i in own]
+    rows += [(20 + i, f"A text in two versions\n{i}", "small") for i in range(2)]
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(table(spark, rows)).select("row.doc_id", "found.text").collect()}
+    assert {i: got[i] for i in own} == own
+    assert got[20] == "A text in two versions\n0"
+
+
 # Near duplicates
 
 def test_groups_and_links_match_brute_force(spark):
