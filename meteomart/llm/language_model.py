@@ -36,17 +36,23 @@ _ANSWERED = "kind int, bucket int, block long, answers binary, owned binary, his
 def discounts(histogram: np.ndarray) -> np.ndarray:
     """Factor for each count 0 to k+1 (the last for all above) from how many events have count 1 to k+1.
 
-    Small or odd corpora can give Good-Turing factors outside (0, 1); half an
-    event is then taken off each count instead.
+    Raw counts of counts are uneven (texts copied five times lift the fifth),
+    which can give Good-Turing factors above 1. So a line is fitted to their
+    logarithms, as in simple Good-Turing. With a slope below -1 all factors lie
+    within (0, 1); flatter counts get the limit at -1, and counts too few for a
+    line the slope of Zipf's law, -2.
     """
     out = np.ones(_K + 2)
     out[0] = 0
-    r, n = np.arange(1, _K + 1), histogram[1:_K + 2].astype(float)
-    with np.errstate(all="ignore"):
-        tail = (_K + 1) * n[_K] / n[0]
-        good = ((r + 1) * n[1:] / (r * n[:-1]) - tail) / (1 - tail)
-    fine = np.isfinite(good).all() and (good > 0).all() and (good < 1).all()
-    out[1:_K + 1] = good if fine else 1 - 0.5 / r
+    r, filled = np.arange(1, _K + 1), np.flatnonzero(histogram[1:_K + 2]) + 1
+    slope = -2.0
+    if len(filled) > 1:
+        # A count stands for the empty ones around it as well.
+        below, above = np.append(0, filled[:-1]), np.append(filled[1:], 2 * filled[-1] - filled[-2])
+        slope = np.polyfit(np.log(filled), np.log(2 * histogram[filled] / (above - below)), 1)[0]
+    power = min(slope + 1, -1e-6)
+    tail = (_K + 1) ** power
+    out[1:_K + 1] = ((1 + 1 / r) ** power - tail) / (1 - tail)
     return out
 
 

@@ -207,6 +207,17 @@ def test_empty_table_packs_to_nothing(corpus, vocabulary):
 
 # Language model
 
+def test_discounts_stay_good_turing_on_uneven_counts():
+    zipf = np.array([0, 60000, 20000, 10000, 6000, 4000, 2857, 9000, 900000])
+    uneven = zipf.copy()
+    uneven[5] *= 2  # as if many texts were there five times
+    even, found = language_model.discounts(zipf), language_model.discounts(uneven)
+    assert np.abs(found - even).max() < 0.1
+    for counts in (zipf, uneven, [0] * 9, [0, 5, *[0] * 7], [0, 1, 2, 3, 4, 5, 6, 7, 90], [0, 0, 3, 0, 0, 1, 0, 0, 11]):
+        factors = language_model.discounts(np.array(counts))[1:6]
+        assert (factors > 0).all() and (factors < 1).all() and (np.diff(factors) > 0).all()
+
+
 def test_scores_match_a_direct_model(spark):
     rng = random.Random(9)
     docs = [(i, i % 4 == 0, " ".join(rng.choices("a b c d e f g h".split(), weights=range(1, 9), k=12))) for i in range(40)]
