@@ -6,6 +6,11 @@ range. So each sequence has one slot in the training order, known from its
 number and the key alone, without sorting random values. Shards hold equal
 ranges of slots in order, and all records have one width, so a reader finds
 slot ``s`` in shard ``s // per_shard`` and resumes there.
+
+A shard is one plain file. Record ``r`` starts at byte ``r * (2 * length + 1)``:
+``length`` little-endian 16-bit ids and a line end. After the records comes one
+line of text for each, with its number and the ids of its documents, so the last
+line also tells how many records there are.
 """
 
 from __future__ import annotations
@@ -109,20 +114,68 @@ def in_training_order(sequences: DataFrame, per_shard: int, key: int) -> DataFra
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
-    """Store one file per shard, with its records in slot order."""
-    ordered.write.partitionBy("shard").parquet(path)
-
+    """Store one file per shard: its token records in slot order, then the documents of each."""
+    ids = F.transform("doc_ids", lambda i: F.coalesce(i.cast("string"), F.lit("")))
+    owners = F.concat_ws(",", F.col("record").cast("string"), F.array_join(ids, ","))
+    # The text writer puts out the bytes as they are and ends each row with one line end.
+    lines = F.explode(F.array(F.struct(F.lit(0).alias("block"), F.col("tokens").cast("string").alias("value")),
+                              F.struct(F.lit(1).alias("block"), owners.alias("value"))))
+    (ordered.select("shard", "record", lines.alias("line")).sortWithinPartitions("shard", "line.block", "record")
+     .select("shard", "line.value").write.partitionBy("shard").option("compression", "none").option("lineSep", "\n")
+     .text(path))
+
+
+def shard_records(content: memoryview, length: int) -> tuple[np.ndarray, list[list[int | None]]]:
+    """Token ids (one row per record) and documents of a shard file."""
+    stride, data = 2 * length + 1, np.frombuffer(content, np.uint8)
+    start = len(data) - 1  # the last line: digits and commas between two line ends
+    while data[start - 1] != 10:
+        start -= 1
+    n = int(bytes(content[start:]).split(b",")[0]) + 1
+    owners = [[int(i) if i else None for i in line.split(b",")[1:]]
+              for line in bytes(content[n * stride:]).split(b"\n")[:-1]]
+    return data[:n * stride].reshape(n, stride)[:, :-1], owners
+
+
+def read_shards(spark: SparkSession, path: str, length: int, per_shard: int, first: int = 0) -> DataFrame:
+    """The records of all shards from number ``first`` on; earlier ones are skipped unread. ``slot`` gives the order."""
+    ensure_on_executors(spark)
+    names = ["slot", "shard", "record", "doc_ids", "tokens"]
 
-def read_from(spark: SparkSession, path: str, slot: int, per_shard: int) -> DataFrame:
-    """The records from ``slot`` on: earlier shards are skipped unread."""
-    return (spark.read.parquet(path).where((F.col("shard") >= slot // per_shard) & (F.col("slot") >= slot))
-            .sort("slot"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
+                tokens, owners = shard_records(memoryview(content.as_buffer()), length)
+                for a in range(0, len(tokens), 1024):
+                    part = tokens[a:a + 1024]
+                    record = np.arange(a, a + len(part))
+                    ends = np.arange(len(part) + 1, dtype=np.int32) * (2 * length)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(shard * per_shard + record), pa.array(np.full(len(part), shard, np.int32)),
+                         pa.array(record), pa.array(owners[a:a + 1024], pa.list_(pa.int64())),
+                         pa.Array.from_buffers(pa.binary(), len(part),
+                                               [None, pa.py_buffer(ends), pa.py_buffer(part.tobytes())])], names=names)
+
+    files = spark.read.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary, shard int").load(path)
+    return files.where(F.col("shard") >= first).select("shard", "content").mapInArrow(
+        cut, "slot long, shard int, record long, doc_ids array<long>, tokens binary")
+
+
+def read_from(spark: SparkSession, path: str, slot: int, per_shard: int, length: int) -> DataFrame:
+    """The records from ``slot`` on, in order."""
+    return read_shards(spark, path, length, per_shard, slot // per_shard).where(F.col("slot") >= slot).sort("slot")
 
 
 def run_training_order(spark: SparkSession, root: str, tokenizer_dir: str | None = None, length: int = 2048,
                        per_shard: int = 4096, key: int = 20240131) -> DataFrame:
-    """All documents as sequences of 2048 tokens in shuffled order; the tokenizer folder defaults to TOKENIZER_DIR."""
+    """Write all documents as shards of 2048-token sequences in shuffled order, and give the records these hold.
+
+    The tokenizer folder defaults to TOKENIZER_DIR.
+    """
     path = scratch_path(spark, "sequences")
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_sequences(read_table(spark, root, "documents"), file, length).write.parquet(path)
-    return in_training_order(spark.read.parquet(path), per_shard, key)
+    shards = scratch_path(spark, "shards")
+    write_shards(in_training_order(spark.read.parquet(path), per_shard, key), shards)
+    return read_shards(spark, shards, length, per_shard)

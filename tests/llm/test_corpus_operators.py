@@ -154,11 +154,16 @@ def test_shards_round_trip_and_resume(spark, corpus, vocabulary, tmp_path):
     training_order.token_sequences(corpus, vocabulary, 64).write.parquet(stored)
     ordered = training_order.in_training_order(spark.read.parquet(stored), 10, 3)
     training_order.write_shards(ordered, str(tmp_path / "shards"))
-    rows = training_order.read_from(spark, str(tmp_path / "shards"), 0, 10).collect()
+    rows = training_order.read_from(spark, str(tmp_path / "shards"), 0, 10, 64).collect()
     assert [r.slot for r in rows] == list(range(len(rows)))
     assert all(len(r.tokens) == 128 and r.record == r.slot % 10 for r in rows)
-    rest = training_order.read_from(spark, str(tmp_path / "shards"), 13, 10).collect()
+    rest = training_order.read_from(spark, str(tmp_path / "shards"), 13, 10, 64).collect()
     assert rest == rows[13:]
+    assert rows == ordered.sort("slot").collect()
+    for shard, group in itertools.groupby(rows, key=lambda r: r.shard):
+        file, = (tmp_path / "shards" / f"shard={shard}").glob("part-*")
+        data = file.read_bytes()
+        assert all(data[r.record * 129:r.record * 129 + 128] == r.tokens for r in group)
     by_part = sorted(spark.read.parquet(stored).collect(), key=lambda r: (r.part, r.place))
     parts = [b"".join(r.tokens for r in group) for _, group in itertools.groupby(by_part, key=lambda r: r.part)]
     stream = np.concatenate([np.frombuffer(p, "<u2") for p in parts])
@@ -166,6 +171,15 @@ def test_shards_round_trip_and_resume(spark, corpus, vocabulary, tmp_path):
     assert np.count_nonzero(stream) == sum(np.count_nonzero(ids) for ids in tokenizer(vocabulary).encode(texts))
 
 
+def test_training_order_gives_what_its_shards_hold(spark, corpus, tmp_path):
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    found = training_order.run_training_order(spark, str(tmp_path), length=64, per_shard=10)
+    files = found.inputFiles()
+    rows = sorted(found.collect(), key=lambda r: r.slot)
+    assert [r.slot for r in rows] == list(range(len(rows))) and len(files) == rows[-1].shard + 1 > 1
+    assert {i for r in rows for i in r.doc_ids} == {r.doc_id for r in corpus.collect()}
+
+
 def test_packing_is_tight_and_loses_nothing(corpus, vocabulary):
     length = 256
     rows = packing.pack(packing.token_pieces(corpus, vocabulary, length), length).collect()
