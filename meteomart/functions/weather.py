@@ -2,27 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Epoch values strictly above this are milliseconds, the rest seconds.
 MILLISECOND_EPOCH_THRESHOLD = 10**12
 # The last second that a timestamp of 64-bit microseconds can hold.
 LAST_SECOND = (2**63 - 1) // 10**6
+# Stands behind a document while it is parsed; no document ends in it.
+_CLOSING = "end of the document"
 # Conditions that count as a wet day.
 WET_CONDITIONS = ("Rain", "Drizzle", "Thunderstorm")
 
 
+def _closed(c: Column | str) -> Column:
+    """The text as the first of two elements of an array, as VARIANT; null when that is no valid JSON."""
+    text = F.col(c) if isinstance(c, str) else c
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_CLOSING}"]')))
+
+
+def _document(pair: Column) -> Column:
+    whole = (get(pair, "$[1]", "string") == _CLOSING) & get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, get(pair, "$[0]", "variant"))
+
+
 def parse_document(c: Column | str) -> Column:
     """Parse JSON text to VARIANT; null when the text as a whole is not one valid JSON value.
 
-    The parser stops after the first value. Wrapped in an array and in an
-    object, a text with anything behind that value no longer parses in both.
+    The parser stops after the first value, so the text is read as the first of
+    two elements: the second is there only if nothing else follows.
     """
-    text = F.col(c) if isinstance(c, str) else c
-    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull())
-    return F.when(whole, F.try_parse_json(text))
+    return _document(_closed(c))
+
+
+def with_document(df: DataFrame, text: str, name: str = "_doc") -> DataFrame:
+    """``df`` with the parsed document of a text column, for use in several columns and filters.
+
+    A column that comes out of ``explode`` is not put back into the expressions
+    that use it, so each text is parsed once.
+    """
+    parsed = df.select("*", F.explode(F.array(_closed(text))).alias("_pair"))
+    return parsed.select(*df.columns, _document(F.col("_pair")).alias(name))
 
 
 def is_object(v: Column) -> Column:

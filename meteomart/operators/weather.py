@@ -77,9 +77,8 @@ def flatten_weather(documents: DataFrame) -> DataFrame:
     toward zero; only the first condition counts; epochs above 10^12 are
     milliseconds.
     """
-    parsed = documents.select(
-        "store_id", "date_key", W.parse_document("payload").alias("_doc")
-    ).where(F.col("_doc").isNotNull())
+    parsed = W.with_document(documents.select("store_id", "date_key", "payload"), "payload").where(
+        F.col("_doc").isNotNull())
     return parsed.select("store_id", "date_key", *document_fields(F.col("_doc")))
 
 
