@@ -51,7 +51,8 @@ def plain_decimal(c: Column | str) -> Column:
 def money(c: Column | str) -> Column:
     """Amount as decimal(18,2), rounded half away from zero; null unless a plain decimal."""
     text = F.trim(_col(c))
-    wide = text.try_cast("decimal(38,18)")
+    # The third decimal decides; what follows it must not be rounded into it first.
+    wide = F.regexp_extract(text, r"^[+-]?\d+(?:\.\d{1,3})?", 0).try_cast("decimal(38,3)")
     return F.when(plain_decimal(text), F.round(wide, 2).try_cast("decimal(18,2)"))
 
 

@@ -25,7 +25,8 @@ SELECT transaction_id, store_id,
        CASE WHEN regexp_full_match(trim(units_sold), '[+-]?\d+(\.0|\.00)?')
             THEN try_cast(regexp_extract(trim(units_sold), '^([+-]?\d+)', 1) AS INTEGER) END AS units_sold,
        CASE WHEN regexp_full_match(trim(sales_amount), '[+-]?\d+(\.\d+)?')
-            THEN try_cast(round(try_cast(trim(sales_amount) AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END
+            THEN try_cast(round(try_cast(regexp_extract(trim(sales_amount), '^[+-]?\d+(\.\d{1,3})?')
+                                             AS DECIMAL(38,3)), 2) AS DECIMAL(18,2)) END
             AS sales_amount,
        date_key, file_name
 FROM sales_raw

@@ -14,6 +14,8 @@ TABLES = (
     "file_inventory",
     "target_columns",
     "served_facts",
+    "store_periods",
+    "product_prices",
 )
 
 

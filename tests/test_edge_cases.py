@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from meteomart.functions.parsing import money
 from meteomart.operators import fetch, files, sales, serving, weather
 from meteomart.operators.products import InvalidWeights, normalize_product_weights, product_typical_units
 
@@ -211,3 +212,9 @@ def test_sale_time_formatting_and_line_amounts(spark):
     (row,) = df.select(format_sale_time("day", "secs").alias("t"), line_amount("units", "price").alias("a")).collect()
     assert row.t == "20240105 08:01:01" and row.a == Decimal("55.50")
     assert sales.clean_sales(_sales(spark, [(row.t, "3", "55.5")])).first().sale_day == dt.date(2024, 1, 5)
+
+
+def test_amounts_are_rounded_once(spark):
+    texts = {"0.0049999999999999999999": "0.00", "0.005": "0.01", "-0.005": "-0.01", "12": "12.00", "1.2": "1.20"}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", money("t").alias("m")).collect()
+    assert {r.t: str(r.m) for r in got} == texts
