@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteomart.llm.text import slices, table_partitions, utf8_values
+from meteomart.llm.text import release_memory, slices, table_partitions, utf8_values
 from meteomart.llm.tokens import tokenizer
 from meteomart.session import ensure_on_executors, scratch_path
 from meteomart.tables import read_table
@@ -51,6 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
                 [batch.column("doc_id").take(pa.array(doc, pa.int64())), pa.array(piece, pa.int32()),
                  pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(crc, pa.int64())],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

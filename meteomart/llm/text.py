@@ -7,6 +7,7 @@ text at once without a Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -127,6 +128,14 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def release_memory() -> None:
+    """Give unused memory back to the system when a task ends, as its Python process lives on for the next ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # there with the GNU C library only
+    if trim:
+        trim(0)
+
+
 def annotate(docs: DataFrame, text: str, fields: str,
              fn: Callable[[list[bytes]], dict[str, list]]) -> DataFrame:
     """Columns ``row`` (the whole input row) and ``found`` (what ``fn`` gives for its text).
@@ -147,6 +156,7 @@ def annotate(docs: DataFrame, text: str, fields: str,
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.StructArray.from_arrays(columns, names=list(kinds))],
                 names=["row", "found"])
+        release_memory()
 
     packed = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
     return packed.mapInArrow(run, schema)
