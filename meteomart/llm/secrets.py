@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 
 from meteomart.session import scratch_path
 
+#: Names that a secret is assigned to, and the start of a word that does so.
+_NAMES = "(?i)passw|pwd|secret|token|api_?key"
+_ASSIGNED = rf"(?:{_NAMES})[A-Za-z_]*[=:][^ \t-\r]"
 _SPACES = r"[ \t-\r]+"
 _NUMBERS = ("length", "runs", "run_share", "digit_share", "upper_share", "distinct_share", "dictionary_share")
 
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source",
-               min_length: int = 16) -> DataFrame:
-    """Words of at least ``min_length`` characters with a digit: one row for each place.
+               min_length: int = 16, min_assigned: int = 6) -> DataFrame:
+    """Words that may be secrets: one row for each place.
+
+    These are words of at least ``min_length`` characters with a digit, and any
+    value of at least ``min_assigned`` characters that is assigned to a name such
+    as ``password`` or ``api_key`` in the same word.
 
     ``word_index`` counts white-space separated words from 0. ``value`` is the
     word without quotes, closing punctuation and a leading ``name=``; ``around``
@@ -31,15 +38,20 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
     case. Null texts have no candidate.
     """
     word = F.col("hit.word")
+    assigned = _ASSIGNED + f"{{{min_assigned},}}"
 
     def at(step: int) -> Column:
         return F.coalesce(F.try_element_at("words", (F.col("hit.place") + 1 + step).cast("int")), F.lit(""))
 
-    hits = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("place"))),
-                    lambda x: (F.length(x["word"]) >= min_length) & x["word"].rlike("[0-9]"))
+    def may_be_secret(x: Column) -> Column:
+        text = x["word"]
+        return ((F.length(text) >= min_length) & text.rlike("[0-9]")
+                | (F.contains(text, F.lit("=")) | F.contains(text, F.lit(":"))) & text.rlike(assigned))
+
+    hits = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("place"))), may_be_secret)
     before = F.when(F.col("hit.place") >= 2, at(-2)).otherwise("")
     just_before = F.when(F.col("hit.place") >= 1, at(-1)).otherwise("")
-    found = (docs.where(F.col(f"`{text}`").rlike(rf"[^ \t-\r]{{{min_length},}}"))
+    found = (docs.where(F.col(f"`{text}`").rlike(rf"[^ \t-\r]{{{min_length},}}|{assigned}"))
              .select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{path}`").cast("string").alias("path"),
                      F.split(F.btrim(F.col(f"`{text}`"), F.lit(" \t\n\x0b\f\r")), _SPACES).alias("words"))
              .withColumn("hit", F.explode(hits))
@@ -48,7 +60,8 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
                                       r"[\"')\],.;:!?]+$", "").alias("value"),
                      F.transform(F.array(before, just_before, F.regexp_extract(word, r"^\W*([A-Za-z_]+)[=:]", 1), at(1)),
                                  lambda w: F.lower(F.regexp_replace(w, r"[^\p{L}\p{N}_=]", ""))).alias("around")))
-    return found.where(F.length("value") >= min_length)
+    named = F.element_at("around", 3).rlike(_NAMES)
+    return found.where((F.length("value") >= min_length) | named & (F.length("value") >= min_assigned))
 
 
 def common_words(docs: DataFrame, text: str = "text", min_share: float = 1e-3) -> DataFrame:
@@ -102,7 +115,9 @@ def find_secrets(docs: DataFrame, findings: DataFrame, threshold: float = 0.5) -
 
     One row per place: ``doc_id``, ``word_index``, ``length``, ``shown`` (the first
     four characters; the secret itself is not repeated) and ``score``. Findings
-    whose labels disagree are ignored; labels of one kind only can't be learned from.
+    whose labels disagree are ignored. Where the findings that occur in the
+    documents are all of one kind, or there are none, nothing can be told apart:
+    every candidate comes back, with a null score.
     """
     path = scratch_path(docs.sparkSession, "secret-candidates")
     describe(candidates(docs), common_words(docs)).write.parquet(path)
@@ -110,9 +125,9 @@ def find_secrets(docs: DataFrame, findings: DataFrame, threshold: float = 0.5) -
     reviewed = (findings.where("secret is not null").groupBy("value")
                 .agg(F.min("secret").alias("secret"), F.max("secret").alias("high")).where("secret = high"))
     labelled = found.join(reviewed.select("value", "secret"), "value")
+    shown = ["doc_id", "word_index", F.length("value").alias("length"), F.substring("value", 1, 4).alias("shown")]
     if labelled.select("secret").distinct().count() < 2:
-        raise ValueError("reviewed findings must hold both secrets and false positives that occur in the documents")
+        return found.select(*shown, F.lit(None).cast("double").alias("score"))
     score = vector_to_array("probability")[1]
     return (train_forest(labelled).transform(found).where(score >= threshold)
-            .select("doc_id", "word_index", F.length("value").alias("length"),
-                    F.substring("value", 1, 4).alias("shown"), score.alias("score")))
+            .select(*shown, score.alias("score")))
