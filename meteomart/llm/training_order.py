@@ -67,12 +67,16 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
             blocks, own = rest[:whole * length].reshape(whole, length), owners[:whole * length].reshape(whole, length)
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * whole, pa.int64()), pa.array(range(place, place + whole), pa.int64()),
-                 pa.array([[ids[i] for i in dict.fromkeys(o.tolist())] for o in own], pa.list_(pa.int64())),
+                 pa.array([[ids[i] for i in in_turn(o)] for o in own], pa.list_(pa.int64())),
                  pa.array([b.tobytes() for b in blocks], pa.binary())], names=["part", "place", "doc_ids", "tokens"])
 
+        def in_turn(owner: np.ndarray) -> list[int]:
+            """The documents of a stretch of tokens, each once: their numbers never fall."""
+            return owner[np.diff(owner, prepend=-1) != 0].tolist()
+
         ids: list = []
         for batch in slices(batches):
-            carried = [ids[i] for i in dict.fromkeys(owners.tolist())]
+            carried = [ids[i] for i in in_turn(owners)]
             owners = np.unique(owners, return_inverse=True)[1] if len(owners) else owners
             encoded = encoder.encode(utf8_values(batch.column("text")))
             ids = carried + batch.column("doc_id").to_pylist()
@@ -156,8 +160,9 @@ def read_shards(spark: SparkSession, path: str, length: int, per_shard: int, fir
                          pa.Array.from_buffers(pa.binary(), len(part),
                                                [None, pa.py_buffer(ends), pa.py_buffer(part.tobytes())])], names=names)
 
-    files = spark.read.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length long, content binary, shard int").load(path)
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # no sequence, so no shard
+        return spark.createDataFrame([], "slot long, shard int, record long, doc_ids array<long>, tokens binary")
     return files.where(F.col("shard") >= first).select("shard", "content").mapInArrow(
         cut, "slot long, shard int, record long, doc_ids array<long>, tokens binary")
 
@@ -175,7 +180,7 @@ def run_training_order(spark: SparkSession, root: str, tokenizer_dir: str | None
     """
     path = scratch_path(spark, "sequences")
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_sequences(read_table(spark, root, "documents"), file, length).write.parquet(path)
+    token_sequences(read_table(spark, root, "documents"), file, length).write.option("compression", "zstd").parquet(path)
     shards = scratch_path(spark, "shards")
     write_shards(in_training_order(spark.read.parquet(path), per_shard, key), shards)
     return read_shards(spark, shards, length, per_shard)

@@ -180,6 +180,13 @@ def test_training_order_gives_what_its_shards_hold(spark, corpus, tmp_path):
     assert {i for r in rows for i in r.doc_ids} == {r.doc_id for r in corpus.collect()}
 
 
+def test_no_documents_give_no_shards(spark, vocabulary, tmp_path):
+    docs = spark.createDataFrame([], DOCS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = training_order.run_training_order(spark, str(tmp_path))
+    assert got.columns == ["slot", "shard", "record", "doc_ids", "tokens"] and got.collect() == []
+
+
 def test_packing_is_tight_and_loses_nothing(corpus, vocabulary):
     length = 256
     rows = packing.pack(packing.token_pieces(corpus, vocabulary, length), length).collect()
@@ -399,6 +406,20 @@ def test_forest_removes_false_positives(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_short_assigned_passwords_are_candidates(spark):
+    rows = [(1, "login password=hunterly now", "s"), (2, "set api_key: x and Password:\"Tr0ub4dor\", done", "s"),
+            (3, "time 10:30:15 a=bcdefgh key=abcdefgh unforgettable-evening", "s")]
+    assert {(r.doc_id, r.value) for r in secrets.candidates(table(spark, rows + odd_rows())).collect()} == {
+        (1, "hunterly"), (2, "Tr0ub4dor")}
+
+
+def test_without_usable_findings_all_candidates_come_back(spark):
+    docs = table(spark, [(1, "password=hunterly", "s"), (2, "no secret here", "s")])
+    nothing = spark.createDataFrame([], "value string, secret int")
+    assert [(r.doc_id, r.shown, r.score) for r in secrets.find_secrets(docs, nothing).collect()] == [(1, "hunt", None)]
+    assert secrets.find_secrets(docs.limit(0), nothing).collect() == []
+
+
 # Toxicity (insults are made up for this test)
 
 def test_document_labels_locate_sentences(spark):
