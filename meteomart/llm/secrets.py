@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteomart.session import scratch_path
+from meteomart.session import checkpointed, scratch_path
 
 #: Names that a secret is assigned to, and the start of a word that does so.
 _NAMES = "(?i)passw|pwd|secret|token|api_?key"
@@ -119,12 +119,16 @@ def find_secrets(docs: DataFrame, findings: DataFrame, threshold: float = 0.5) -
     documents are all of one kind, or there are none, nothing can be told apart:
     every candidate comes back, with a null score.
     """
-    path = scratch_path(docs.sparkSession, "secret-candidates")
-    describe(candidates(docs), common_words(docs)).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
+    spark = docs.sparkSession
+    # Both are stored, so that the texts are searched once and not at each use.
+    path = scratch_path(spark, "secret-candidates")
+    candidates(docs).write.parquet(path)
+    described = scratch_path(spark, "described-candidates")
+    describe(spark.read.parquet(path), common_words(docs)).write.parquet(described)
+    found = spark.read.parquet(described)
     reviewed = (findings.where("secret is not null").groupBy("value")
                 .agg(F.min("secret").alias("secret"), F.max("secret").alias("high")).where("secret = high"))
-    labelled = found.join(reviewed.select("value", "secret"), "value")
+    labelled = checkpointed(found.join(reviewed.select("value", "secret"), "value"))
     shown = ["doc_id", "word_index", F.length("value").alias("length"), F.substring("value", 1, 4).alias("shown")]
     if labelled.select("secret").distinct().count() < 2:
         return found.select(*shown, F.lit(None).cast("double").alias("score"))
