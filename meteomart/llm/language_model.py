@@ -56,6 +56,25 @@ def discounts(histogram: np.ndarray) -> np.ndarray:
     return out
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: the many zeros lie together, and compression removes them."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, dtype) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(dtype).reshape(-1)
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted hashes as the gaps between them, which are smaller numbers."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
 def encode_blocks(docs: DataFrame) -> DataFrame:
     """Rows of ``doc_ids``, ``held_out``, ``sizes`` (tokens with the end), ``words`` (hashes) and ``tokens`` (their places)."""
     kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary())
@@ -72,7 +91,7 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
                 words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
                 columns = [[number], [batch.column("doc_id").take(pa.array(part)).to_pylist()],
                            [batch.column("held_out").take(pa.array(part)).to_pylist()], [[len(h) for h in hashes]],
-                           [words.tobytes()], [tokens.astype(np.int32).tobytes()]]
+                           [pack_sorted(words)], [pack(tokens.astype(np.int32))]]
                 number += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
                                                  names=["block", "doc_ids", "held_out", "sizes", "words", "tokens"])
@@ -86,8 +105,8 @@ class Block:
     """One encoded block with its distinct word pairs."""
 
     def __init__(self, row: dict):
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.int32)
+        self.words = unpack_sorted(row["words"])
+        self.tokens = unpack(row["tokens"], np.int32)
         self.sizes = np.asarray(row["sizes"], np.int64)
         self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.learned = ~np.asarray(row["held_out"], bool)[self.doc]
@@ -105,7 +124,7 @@ def _questions(kind: int, block: int, keys: np.ndarray, values: np.ndarray, buck
     """Sorted keys with their values, cut by hash range."""
     limits = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
     cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
-    return [(kind, b, block, keys[a:z].tobytes(), values[a:z].tobytes())
+    return [(kind, b, block, pack_sorted(keys[a:z]), pack(values[a:z]))
             for b, (a, z) in enumerate(zip(cuts, cuts[1:], strict=False)) if z > a]
 
 
@@ -127,8 +146,8 @@ def _count_questions(buckets: int):
 
 def _meet(asked: pd.DataFrame, dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All keys of a bucket: the place of each among the distinct ones, its value, and where each block begins."""
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in asked["keys"]])
-    values = np.concatenate([np.frombuffer(v, dtype) for v in asked["values"]])
+    keys = np.concatenate([unpack_sorted(k) for k in asked["keys"]])
+    values = np.concatenate([unpack(v, dtype) for v in asked["values"]])
     ends = np.cumsum([len(k) // 8 for k in asked["keys"]])
     return np.unique(keys, return_inverse=True)[1], values, ends
 
@@ -147,7 +166,7 @@ def _add_counts(asked: pd.DataFrame) -> pd.DataFrame:
     histogram = np.append(np.bincount(np.minimum(totals, _K + 2), minlength=_K + 3), totals.sum()).tolist()
     return pd.DataFrame({
         "kind": head["kind"], "bucket": head["bucket"], "block": [*asked["block"], -1],
-        "answers": [*(a.tobytes() for a in answers), b""], "owned": [*(np.packbits(o).tobytes() for o in owned), b""],
+        "answers": [*(pack(a) for a in answers), b""], "owned": [*(np.packbits(o).tobytes() for o in owned), b""],
         "histogram": [None] * len(asked) + [histogram]})
 
 
@@ -157,12 +176,12 @@ def _add_weights(asked: pd.DataFrame) -> pd.DataFrame:
     Negative where the pairs leave nothing: minus one over that share.
     """
     asked = asked.sort_values("block")
-    at, sums, ends = _meet(asked, np.dtype((np.float64, 2)))
-    used, covered = np.bincount(at, sums[:, 0]), np.bincount(at, sums[:, 1])
+    at, sums, ends = _meet(asked, np.complex128)
+    used, covered = np.bincount(at, sums.real), np.bincount(at, sums.imag)
     weight = np.where(used > 1 - 1e-9, -1.0, 1 - used) / np.maximum(1 - covered, 1e-12)
     head = asked.iloc[0]
     return pd.DataFrame({"kind": head["kind"], "bucket": head["bucket"], "block": asked["block"],
-                         "answers": [w.tobytes() for w in np.split(weight[at], ends[:-1])], "owned": b"",
+                         "answers": [pack(w) for w in np.split(weight[at], ends[:-1])], "owned": b"",
                          "histogram": None})
 
 
@@ -185,7 +204,7 @@ class Model:
 
 def _answers(rows: pd.DataFrame, kind: int, dtype) -> np.ndarray:
     own = rows[rows["kind"] == kind].sort_values("bucket")
-    return np.concatenate([np.frombuffer(a, dtype) for a in own["answers"]])
+    return np.concatenate([unpack(a, dtype) for a in own["answers"]])
 
 
 def _seen(block: Block, answers: pd.DataFrame, model: Model) -> tuple[np.ndarray, ...]:
@@ -209,8 +228,8 @@ def _weight_questions(model: Model, buckets: int):
                                 for o, a in zip(own["owned"], own["answers"], strict=True)]).astype(bool)
         example = block.example[owned]
         before, n = block.before[example], len(block.contexts)
-        sums = np.stack([np.bincount(before, share[owned], n),
-                         np.bincount(before, model.word(words[block.tokens[example]]), n)], axis=1)
+        # Both sums of a context travel as one complex number.
+        sums = np.bincount(before, share[owned], n) + 1j * np.bincount(before, model.word(words[block.tokens[example]]), n)
         order = np.argsort(block.contexts)
         return pd.DataFrame(_questions(CONTEXTS, int(row["block"]), block.contexts[order], sums[order], buckets),
                             columns=["kind", "bucket", "block", "keys", "values"])
@@ -254,10 +273,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     name = f"encoded_{uuid.uuid4().hex}"
     # Bucketed by block, the encoded texts stay where they are when answers are joined to them.
     (encode_blocks(docs).write.bucketBy(buckets, "block").option("path", scratch_path(spark, "encoded"))
-     .saveAsTable(name))
+     .option("compression", "zstd").saveAsTable(name))
     encoded, path = spark.table(name), scratch_path(spark, "counts")
     encoded.mapInArrow(_count_questions(buckets), _ASKED).groupBy("kind", "bucket") \
-        .applyInPandas(_add_counts, _ANSWERED).write.partitionBy("kind").parquet(path)
+        .applyInPandas(_add_counts, _ANSWERED).write.option("compression", "zstd").partitionBy("kind").parquet(path)
     counts = spark.read.schema(_ANSWERED).parquet(path)
     totals = {r.kind: np.array(r.n) for r in counts.where("block = -1").groupBy("kind").agg(
         F.array(*[F.sum(F.col("histogram")[i]) for i in range(_K + 4)]).alias("n")).collect()}
@@ -266,8 +285,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     answers = counts.where("block != -1").drop("histogram")
     path = scratch_path(spark, "weights")
     encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_weight_questions(model, buckets), _ASKED) \
-        .groupBy("kind", "bucket").applyInPandas(_add_weights, _ANSWERED).write.parquet(path)
+        .groupBy("kind", "bucket").applyInPandas(_add_weights, _ANSWERED).write.option("compression", "zstd").parquet(path)
     answers = answers.unionByName(spark.read.parquet(path).drop("histogram"))
+    spark.sql(f"DROP TABLE {name}")  # takes the name out of the catalog; the files stay for the scores
     return encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         _scores(model), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                         "base_score double, score double")
