@@ -3,7 +3,8 @@
 Markup is stripped so that each block becomes a line. The text lengths of
 neighbouring lines are summed over a sliding window; a surge of the sums marks
 where the article begins and a dive to nothing where it ends, and the lines in
-between are kept. Lines of page furniture and link text count as empty.
+between are kept. Lines of page furniture count as empty, and so does link text
+outside the element that a page declares as its main one.
 """
 
 from __future__ import annotations
@@ -57,24 +58,32 @@ def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """The blocks of a page in order: text, length outside links (0 for furniture), inside a main element."""
+    """The blocks of a page in order: text, length, inside a main element.
+
+    Furniture has no text: it stands as an empty line, or as none inside a main
+    element, where it doesn't end the article. Links count only towards the
+    length of lines inside a main element.
+    """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # tag, furniture, main
     at, links = 0, 0
+    marked = {"li": False, "p": False}  # these often stay unclosed, so they are not among the open tags
 
     def state() -> tuple[bool, bool]:
-        return open_tags[-1][1:] if open_tags else (False, False)
+        furniture, main = open_tags[-1][1:] if open_tags else (False, False)
+        return furniture or marked["li"] or marked["p"], main
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
-        if text:
-            furniture, main = state()
-            own = len(text) - len(" ".join(unescape("".join(linked)).split()))
-            lines.append((text, 0 if furniture else max(own, 0), main))
-        elif state()[0]:
-            lines.append(("", 0, False))
+        furniture, main = state()
+        if furniture and not main:
+            if text or not any(marked.values()):
+                lines.append(("", 0, False))
+        elif text and not furniture:
+            links_only = 0 if main else len(" ".join(unescape("".join(linked)).split()))
+            lines.append((text, max(len(text) - links_only, 0), main))
         parts.clear()
         linked.clear()
 
@@ -112,8 +121,18 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
                 del open_tags[depth:]
-        elif tag not in ("p", "li", "html", "body"):
+            marked["p"] = False
+            if tag != "p":
+                marked["li"] = False
+        elif tag in marked:
+            marked["p"] = False
+            if tag == "li":
+                marked["li"] = False
+            marked[tag] = _is_furniture(tag, attributes, state()[1])
+        elif tag not in ("html", "body"):
+            marked["p"] = False  # a new block ends a paragraph, but lies inside its list item
             furniture, main = state()
+            marked["li"] = False
             own = _is_furniture(tag, attributes, main)
             if tag in _MAIN and not own and not main:
                 furniture = False  # an unclosed menu ends where the article begins
@@ -128,11 +147,13 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     A stretch of text counts if its lengths over some ``window`` of lines reach
     ``surge`` characters; in a page without one, the longest stretch counts.
     Where the page declares its main element, text outside it counts as empty.
+    Lines of links alone stay if they lie within a stretch.
     """
     lines = page_lines(html)
     length = np.array([n for _, n, _ in lines], np.int64)
     inside = np.array([main for _, _, main in lines], bool)
-    if (length * inside).any():
+    declared = bool((length * inside).any())
+    if declared:
         length = length * inside
     if not length.any():
         return ""
@@ -144,7 +165,7 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     peaks = [sums[s[0] + 1:s[-1] + window + 1].max() for s in stretches]
     kept = [s for s, peak in zip(stretches, peaks, strict=True) if peak >= surge] or \
         [max(stretches, key=lambda s: length[s].sum())]
-    return " ".join(lines[i][0] for s in kept for i in s)
+    return " ".join(lines[i][0] for s in kept for i in range(s[0], s[-1] + 1) if lines[i][0] and (length[i] or not declared))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

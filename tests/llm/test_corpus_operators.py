@@ -121,6 +121,18 @@ def test_pages_without_markup_of_their_parts():
     assert html.main_text(page) == " ".join(["Long sentence of the story."] * 6) + " End."
 
 
+def test_only_furniture_leaves_an_article():
+    story = "<p>" + "Long sentence of the story. " * 6 + "</p>"
+    told = " ".join(["Long sentence of the story."] * 6)
+    assert html.main_text(f"<article>{story}<p class='advert'>Buy this<br>today<p>End.</article>") == told + " End."
+    assert html.main_text(f"<div>{story}<ul><li class='ad'><p>Buy</p><li>One<li>Two</ul></div>") == told + " One Two"
+    assert html.main_text(f"<article><h1><a href='/'>Linked title</a></h1>{story}</article>") == "Linked title " + told
+    aside = "<aside>" + "<p>Elsewhere</p>" * 5 + "</aside>"
+    assert html.main_text(f"<article>{story}{aside}<p>End.</p></article>") == told + " End."
+    link = "<h2><a href='/'>Linked heading</a></h2>"
+    assert html.main_text(f"<div>{story}{link}{story}</div>") == f"{told} Linked heading {told}"
+
+
 def test_null_pages_have_empty_text(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x</p>"), (2, "<p>x</p>")], "page_id long, html string")
     assert sorted(r.text for r in html.extract_text(pages).select("found.text").collect()) == ["", "x", "x"]
