@@ -8,6 +8,9 @@ enough of them reach the target recall. Every meeting is checked by the exact
 edit distance. Windows that cannot lie within that distance are not embedded:
 an edit changes at most three word triples, so a known number of triples of
 some item of that length must still be there.
+
+Short items would match ordinary prose if they could be edited, so they must be
+there word for word; items of one or two words must be the whole text.
 """
 
 from __future__ import annotations
@@ -52,6 +55,12 @@ class Benchmark:
     lengths: np.ndarray
     keys: list[tuple[np.ndarray, np.ndarray]]  # per hash: sorted values, item of each
     edit_share: float
+    min_words: int
+    phrases: dict[bytes, list[int]]  # items of one or two words, by their hashes
+
+    def edits(self, size: int) -> int:
+        """Edits that an item of ``size`` words may have."""
+        return int(self.edit_share * size) if size >= self.min_words else 0
 
 
 def embed_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray,
@@ -82,9 +91,9 @@ def embed_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes:
 
 
 def load_benchmark(ids: list, texts: list[str], edit_share: float, recall: float, min_words: int) -> Benchmark:
-    """Embed the items; those of fewer than ``min_words`` words are left out, as they would match ordinary prose."""
+    """Embed the items that have a word; those of fewer than ``min_words`` words may not be edited."""
     words = [split_words((t or "").encode(), lower=True, gaps=LETTER_GAPS).hashes for t in texts]
-    known = [(i, w) for i, w in zip(ids, words, strict=True) if len(w) >= min_words]
+    known = [(i, w) for i, w in zip(ids, words, strict=True) if len(w)]
     items = [w for _, w in known]
     sizes = np.array([len(w) for w in items], np.int64)
     joined = np.concatenate(items) if items else np.zeros(0, np.uint64)
@@ -96,8 +105,11 @@ def load_benchmark(ids: list, texts: list[str], edit_share: float, recall: float
     pairs = np.unique(np.stack([np.concatenate(triples), owner.astype(np.uint64)]), axis=1) if items else \
         np.zeros((2, 0), np.uint64)
     names, first = np.unique(pairs[0], return_index=True)
+    phrases: dict[bytes, list[int]] = {}
+    for i in np.flatnonzero(sizes < _GRAM).tolist():
+        phrases.setdefault(items[i].tobytes(), []).append(i)
     return Benchmark([i for i, _ in known], items, names, np.split(pairs[1].astype(np.int64), first[1:]), lengths,
-                     [(h[o], o) for h, o in zip(hashes, order, strict=True)], edit_share)
+                     [(h[o], o) for h, o in zip(hashes, order, strict=True)], edit_share, min_words, phrases)
 
 
 def best_alignment(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
@@ -132,7 +144,7 @@ def possible_windows(words: np.ndarray, bench: Benchmark) -> tuple[np.ndarray, n
     owners = [bench.sizes[t] for t in at[places]]
     places = np.repeat(places, [len(o) for o in owners])
     owners = np.concatenate(owners)
-    edits = (bench.edit_share * bench.lengths).astype(np.int64)
+    edits = np.array([bench.edits(n) for n in bench.lengths.tolist()])
     needed = np.maximum(1, bench.lengths - _GRAM + 1 - _GRAM * edits)
     starts, sizes = [], []
     for k in np.flatnonzero(np.bincount(owners, minlength=len(needed)) >= needed):
@@ -149,7 +161,9 @@ def possible_windows(words: np.ndarray, bench: Benchmark) -> tuple[np.ndarray, n
 
 def find_items(texts: list[np.ndarray], bench: Benchmark) -> list[list[tuple[int, int, int, int]]]:
     """Items within the edit limit, per text of word hashes: (item, edits, first word, word after the last)."""
-    found: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+    found: list[list[tuple[int, int, int, int]]] = [
+        [(i, 0, 0, len(words)) for i in bench.phrases.get(words.tobytes(), ())] if 0 < len(words) < _GRAM else []
+        for words in texts]
     windows_of = [possible_windows(words, bench) for words in texts]
     busy = [t for t, (starts, _) in enumerate(windows_of) if len(starts)]
     if not busy:
@@ -177,7 +191,7 @@ def find_items(texts: list[np.ndarray], bench: Benchmark) -> list[list[tuple[int
         else:
             places.append([t, item, start, start + size])
     for t, item, low, high in places:
-        slack = int(bench.edit_share * len(bench.items[item]))
+        slack = bench.edits(len(bench.items[item]))
         low, high = max(int(begin[t]), low - slack), min(int(ends[t]), high + slack)
         edits, start, end = best_alignment(bench.items[item], words[low:high])
         if edits <= slack and end > start:
@@ -199,7 +213,10 @@ def item_blocks(benchmark: DataFrame, edit_share: float, recall: float, min_word
 
 
 def find_leaks(docs: DataFrame, bench: Benchmark, text: str = "text") -> DataFrame:
-    """Columns ``row`` (the input row) and ``found.leaks``: item, edits, start and length in characters."""
+    """Columns ``row`` (the input row) and ``found.leaks``: item, edits, start and length in characters.
+
+    Null and empty texts hold no item. Equal documents each get their leaks, and equal items are each found.
+    """
     ensure_on_executors(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(bench)
 
@@ -232,7 +249,7 @@ def run_decontamination(spark: SparkSession, root: str, edit_share: float = 0.2,
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str, edit_share: float = 0.2,
                       recall: float = 0.99, min_words: int = 8) -> DataFrame:
-    """The documents that contain no item of the benchmark under ``root``."""
+    """The documents that contain no item of the benchmark under ``root``; those without text stay."""
     for bench in item_blocks(read_table(spark, root, "benchmark"), edit_share, recall, min_words):
         docs = find_leaks(docs, bench).where(F.size("found.leaks") == 0).select("row.*")
     return docs

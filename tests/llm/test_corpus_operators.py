@@ -305,6 +305,18 @@ def test_edited_items_are_found_and_clean_texts_left_alone(spark):
     assert {(r.doc_id, r.leak.item_id) for r in found} == {(i, i) for i in range(40)}
 
 
+def test_short_items_must_be_there_word_for_word(spark):
+    bench = decontamination.load_benchmark([1, 2, 3, 4], ["Which river is the longest?", "Why not?", "", "which river"],
+                                           0.2, 0.99, 8)
+    texts = ["He asked: which river is the longest, and left.", "which river is the widest", "why not", "why not now",
+             "Which River", None, "", "which river is the longest"]
+    found = decontamination.find_leaks(table(spark, [(i, t, "s") for i, t in enumerate(texts)]), bench).select(
+        "row.doc_id", F.explode("found.leaks").alias("leak")).collect()
+    assert {(r.doc_id, r.leak.item_id, r.leak.edits) for r in found} == {(0, 1, 0), (2, 2, 0), (4, 4, 0), (7, 1, 0)}
+    place = next(r.leak for r in found if r.doc_id == 0)
+    assert texts[0][place.start:place.start + place.length] == "which river is the longest"
+
+
 def test_alignment_matches_brute_force():
     def distance(a, b):
         row = list(range(len(b) + 1))
