@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteomart.functions.parsing import sale_day
@@ -60,6 +60,14 @@ SELECT *, built_at IS NULL OR new_weather_stores > 0 OR new_late_lines > 0 AS ne
 """
 
 
+def open_store_days(store_periods: DataFrame, first_day: str | Column, last_day: str | Column) -> DataFrame:
+    """Each day (``day``) from the first to the last on which one of a store's periods has it open, once."""
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    opened, closed = F.greatest("opened_on", first), F.least(F.coalesce("closed_on", last), last)
+    return store_periods.where(opened <= closed).select(
+        "store_id", F.explode(F.sequence(opened, closed)).alias("day")).distinct()
+
+
 def missing_feed_runs(store_periods: DataFrame, sales_raw: DataFrame, weather_payload: DataFrame,
                       first_day: str = "2024-01-01", last_day: str = "2024-03-31") -> DataFrame:
     """The longest runs of days on which an open store sent no sales, or got no weather document.
@@ -69,9 +77,7 @@ def missing_feed_runs(store_periods: DataFrame, sales_raw: DataFrame, weather_pa
     for the day of its sale, however late it landed.
     """
     first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    opened, closed = F.greatest("opened_on", first), F.least(F.coalesce("closed_on", last), last)
-    open_days = store_periods.where(opened <= closed).select(
-        "store_id", F.explode(F.sequence(opened, closed)).alias("day")).distinct()
+    open_days = open_store_days(store_periods, first_day, last_day)
     seen = (sales_raw.select(F.lit("sales").alias("feed"), "store_id", sale_day("sale_date").alias("day"))
             .unionByName(weather_payload.select(F.lit("weather").alias("feed"), "store_id", F.col("date_key").alias("day")))
             .where(F.col("day").between(first, last)).distinct())
