@@ -16,6 +16,7 @@ from meteomart.operators.prices import till_price_audit
 from meteomart.operators.weather import silver_weather
 from meteomart.plans.gold import build_gold, read_gold
 from meteomart.plans.late_sales import merge_late_sales
+from meteomart.plans.repairs import repair_sales_lines
 from meteomart.session import use_utc
 from meteomart.sources.weather_table import evolve_weather_table
 from meteomart.tables import read_table
@@ -53,6 +54,36 @@ def test_late_lines_are_merged_once_and_signalled_after_the_write(spark, root, t
     assert merge_late_sales(some, silver, gold, signals) == [] and files() == after
 
 
+def test_repaired_lines_reach_gold_once(spark, tmp_path):
+    use_utc(spark)
+    noon = int(dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc).timestamp())
+    weather = spark.createDataFrame([(_day(0), s, dt.datetime(2024, 1, 1, 13), json.dumps({"main": {"temp": 20}, "dt": noon}))
+                                     for s in ("S1", "S2", "X9")], "date_key date, store_id string, fetched_at timestamp, payload string")
+    stores = spark.createDataFrame([("S1",), ("S2",), ("s2",), ("S3",)], "store_id string")
+    good, late = _sale("S1", _day(0), _day(0)), _sale("S1", _day(0), _day(2))
+
+    def written(store, date, landed=_day(1)):
+        return ("T", store, date, "P1", "name", "bad", "3.00", landed, "f")
+
+    cases = [(written(" s1\t", "20240101 10:00:00"), "recovered"), (written("S1", " 2024-01-01 25:99"), "recovered"),
+             (written("S1", " 2024-01-01 25:99"), "recovered"), (written("S2 ", "20240101 10:00:00"), "no_store"),
+             (written(None, None), "no_store"), (written("S1", "20240230 10:00:00"), "no_day"), (written("S1", None), "no_day"),
+             (written("s1", "20240103 10:00:00"), "no_day"), (written("s3", "20240101 10:00:00"), "no_weather")]
+    known = [good, good, late, _sale("X9", _day(0), _day(0))]  # X9 has weather, though no store lists it
+    sales = spark.createDataFrame(known + [line for line, _ in cases], SALES)
+    silver, gold = silver_weather(weather), str(tmp_path / "gold")
+    build_gold(sales, silver, gold)
+    places = gold, str(tmp_path / "signals"), str(tmp_path / "quarantine")
+    got = repair_sales_lines(sales, stores, silver, *places)
+    key = [(r.store_id or "", r.sale_date or "", r.outcome) for r in got.collect()]
+    assert sorted(key) == sorted((line[1] or "", line[2] or "", outcome) for line, outcome in cases)
+    assert read_gold(spark, gold).count() == len(known) + 3
+    assert spark.read.parquet(places[2]).count() == len(cases) - 3
+    files = sorted(os.listdir(f"{gold}/date_key=2024-01-01"))
+    repair_sales_lines(sales, stores, silver, *places)
+    assert sorted(os.listdir(f"{gold}/date_key=2024-01-01")) == files
+
+
 def test_stale_days_known_from_one_source_only(spark):
     at = dt.datetime(2024, 1, 5, 12)
     signals = spark.createDataFrame(
