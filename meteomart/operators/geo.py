@@ -45,19 +45,18 @@ def _cells(size: float, prefix: str = "_c") -> dict[str, Column]:
             f"{prefix}z": F.floor(F.col("_z") / size)}
 
 
-def typical_spacing_km(stores: DataFrame, floor_km: float = 1.0) -> float:
-    """Typical distance between neighbouring stores: sqrt(bounding-box area / stores).
+def crowded_cell_km(stores: DataFrame, most: int = 8, finest_km: float = 1.0) -> float:
+    """The widest grid cell of which none holds more than ``most`` stores, at least ``finest_km``.
 
-    Used as the finest grid cell, so most targets resolve within a level or two.
+    It follows the places where stores lie closest, so a few far-off ones don't
+    widen it. Only stores less than ``finest_km`` apart can crowd a cell further.
     """
-    b = stores.agg(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude"),
-                   F.count(F.lit(1))).first()
-    if not b[4]:
-        return 25.0
-    mid = math.radians((b[0] + b[1]) / 2)
-    height = (b[1] - b[0]) * 111.2
-    width = (b[3] - b[2]) * 111.2 * max(math.cos(mid), 0.01)
-    return max(floor_km, math.sqrt(max(height, floor_km) * max(width, floor_km) / b[4]))
+    widths = [finest_km * 2**level for level in range(14)]
+    cells = [F.struct(F.lit(w).alias("width"), *[c.alias(n) for n, c in _cells(w / EARTH_RADIUS_KM).items()])
+             for w in widths]
+    crowds = (_with_vector(stores).select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell").count()
+              .groupBy("cell.width").agg(F.max("count").alias("stores")))
+    return max((r.width for r in crowds.collect() if r.stores <= most), default=finest_km)
 
 
 def nearest_donors(targets: DataFrame, donors: DataFrame, cell_km: float = 25.0) -> DataFrame:
@@ -125,7 +124,7 @@ def nearest_store_weather_fill(store_master: DataFrame, sales_raw: DataFrame,
     targets = (sales_keys.join(weather.select("store_id", "date_key"), ["store_id", "date_key"], "left_anti")
                .join(stores, "store_id", "inner"))
     donors = weather.join(stores, "store_id", "inner")
-    return nearest_donors(targets, donors, cell_km or typical_spacing_km(stores))
+    return nearest_donors(targets, donors, cell_km or crowded_cell_km(stores))
 
 
 NEAREST_STORE_WEATHER_FILL_SQL = rf"""
