@@ -275,18 +275,6 @@ FROM sales_raw s LEFT JOIN product_master p ON s.product_id = p.product_id
 """
 
 
-def shape_sales(enriched: DataFrame) -> DataFrame:
-    """The seven landing columns in file order from lines enriched with the product dimension.
-
-    The dimension's name replaces the till's when the product is known.
-    """
-    return enriched.select(
-        "transaction_id", "store_id", "sale_date", "product_id",
-        F.coalesce("master_name", "product_name").alias("product_name"),
-        "units_sold", "sales_amount",
-    )
-
-
 def sales_amount_mismatches(sales_raw: DataFrame, product_master: DataFrame) -> DataFrame:
     """Per day and product: lines checked against units x price, and how many differ."""
     clean = clean_sales(sales_raw).select("date_key", "product_id", "units_sold", "sales_amount")
