@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 from contextlib import redirect_stdout
 
 from meteomart.operators import gold, weather
+from meteomart.operators.sales import RAW_SALES_COLUMNS, duplicate_sales_lines
 from meteomart.operators.sequence import dense_positions
 from meteomart.plans import gold as gold_job
 from meteomart.tables import read_table
@@ -56,3 +58,11 @@ def test_numbering_range_partitions_the_facts(spark, root):
     assert "Scan ExistingRDD" in plan
     ranged = plan_of(sales.repartitionByRange(8, "file_name", "transaction_id"))
     assert "rangepartitioning" in ranged
+
+
+def test_only_lines_that_may_be_repeated_are_sent_whole(spark):
+    columns = ", ".join(f"{c} {'date' if c == 'date_key' else 'string'}" for c in RAW_SALES_COLUMNS)
+    rows = [(f"TRX{i}", None, "20240101 10:00:00", "P1", "Soda", "1", "2.50", dt.date(2024, 1, 1), "a.csv") for i in (1, 2, 2, 3, 3, 3)]
+    repeated = duplicate_sales_lines(spark.createDataFrame(rows, columns))
+    assert {r.transaction_id: r.copies for r in repeated.collect()} == {"TRX2": 2, "TRX3": 3}
+    assert "LeftSemi" in plan_of(repeated)
