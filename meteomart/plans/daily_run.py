@@ -59,7 +59,8 @@ def run_days(sales_raw: DataFrame, weather_payload: DataFrame, target_columns: D
         build_gold(sales_raw, read_layer(spark, silver, SILVER_COLUMNS, part), gold, part)
 
     def to_serving(part: Sequence[str]) -> None:
-        sink.replace_days(export_rows(read_gold(spark, gold, part), target_columns, sink.read(spark)), part)
+        rows = export_rows(read_gold(spark, gold, part), target_columns, sink.read(spark))
+        sink.replace_days(rows, part, dealt=True)
 
     errors: dict[str, str] = {}
     for stage, step in zip(STAGES[:STAGES.index(until) + 1], (to_silver, to_gold, to_serving)):
