@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from meteomart.operators.generation import generate_sales_day, land_generated_da
 from meteomart.operators.geo import crowded_cell_km
 from meteomart.operators.gold import GOLD_COLUMNS
 from meteomart.plans.serving_sync import SYNCED_COLUMNS, sync_serving_table
-from meteomart.session import use_utc
+from meteomart.session import shared_root, use_utc
 from meteomart.sources.csv import read_sales_csv
 from meteomart.sources.serving import ParquetServingTable
 from meteomart.tables import read_table
@@ -97,6 +98,22 @@ def test_sync_writes_only_rows_that_differ(spark, root, tmp_path):
     assert set(SYNCED_COLUMNS) < set(again.columns)
 
 
+def test_sync_copies_no_rows_that_stay(spark, root, tmp_path):
+    def scratch_bytes():
+        return sum(f.stat().st_size for f in Path(shared_root(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    use_utc(spark)
+    target = read_table(spark, root, "target_columns")
+    sink = ParquetServingTable(str(tmp_path / "serving"), {"source_system": "'lake'", "loaded_at": "now()"})
+    lines = [(f"S{i}", 1, i, 20.0) for i in range(20_000)]
+    sync_serving_table(_gold(spark, lines), target, sink)
+    before = scratch_bytes()
+    report = sync_serving_table(_gold(spark, [*lines[1:], ("S0", 1, 0, 21.0)]), target, sink)
+    assert scratch_bytes() - before < 200_000
+    assert {r["change"]: r["count"] for r in report.groupBy("change").count().collect()} == {
+        "kept": 19_999, "deleted": 1, "inserted": 1}
+
+
 def test_far_off_stores_do_not_widen_the_grid(spark):
     stores = spark.range(400).select(F.concat(F.lit("S"), "id").alias("store_id"),
                                      (F.col("id") % 20 * 0.05).alias("latitude"),
