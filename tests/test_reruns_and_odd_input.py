@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from meteomart.operators import files, modeling, sales
 from meteomart.plans import gold as gold_job
 from meteomart.plans.silver import build_silver, read_raw_weather, land_raw_weather
 from meteomart.operators.weather import silver_weather
+from meteomart.sources import catalog
 from meteomart.streaming import fetch, sales as sales_stream
 from meteomart.tables import read_table
 
@@ -97,3 +99,32 @@ def test_documents_of_several_lines_survive_landing(spark, tmp_path):
     docs = spark.createDataFrame([(payload, dt.date(2024, 1, 1), "S1")], "payload string, date_key date, store_id string")
     land_raw_weather(docs, str(tmp_path / "raw"))
     assert [r.payload for r in read_raw_weather(spark, str(tmp_path / "raw")).collect()] == [payload]
+
+
+def test_landed_documents_lie_where_their_key_says(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    rows = [('{"dt": 1}', day, "S1"), ('{"dt": 2}', day, "a/b é 5%"), ('{"dt": 3}', day, None)]
+    docs = spark.createDataFrame(rows, "payload string, date_key date, store_id string")
+    raw = tmp_path / "raw"
+    land_raw_weather(docs, str(raw))
+    land_raw_weather(docs.where("store_id = 'S1'").withColumn("payload", F.lit('{"dt": 4}')), str(raw))
+    assert (raw / "date_key=2024-01-01" / "store_id=S1" / "weather_data.json").read_text() == '{"dt": 4}\n'
+    assert len([p for p in raw.rglob("*") if p.is_file()]) == 3
+    assert {(r.payload, r.date_key, r.store_id) for r in read_raw_weather(spark, str(raw)).collect()} == {
+        ('{"dt": 4}', day, "S1"), *rows[1:]}
+
+
+def test_registered_layer_of_many_folders_is_listed_in_few_tasks(spark, tmp_path):
+    stores = 20 * spark.sparkContext.defaultParallelism
+    docs = spark.range(stores).selectExpr("""concat('{"dt": ', id, '}') AS payload""", "date'2024-01-01' AS date_key",
+                                          "concat('S', id) AS store_id")
+    raw, name, group = str(tmp_path / "raw"), f"raw_weather_{uuid.uuid4().hex}", uuid.uuid4().hex
+    land_raw_weather(docs, raw)
+    table = catalog.register_dataset(spark, name, raw, "json")
+    assert table.dtypes == [("dt", "bigint"), ("date_key", "date"), ("store_id", "string")]
+    spark.sparkContext.setJobGroup(group, "count a registered table")
+    assert table.where("dt >= 0").count() == stores
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) < stores
