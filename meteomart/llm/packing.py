@@ -51,6 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
                 [batch.column("doc_id").take(pa.array(doc, pa.int64())), pa.array(piece, pa.int32()),
                  pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(crc, pa.int64())],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder.forget_rare_words()
         release_memory()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \

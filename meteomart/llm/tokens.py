@@ -6,10 +6,12 @@ import os
 import re
 from array import array
 from codecs import charmap_decode
+from itertools import islice
 
 import numpy as np
 
 _KEPT_WORDS = 500_000
+_KEPT_BETWEEN_TASKS = 20_000
 #: Lower-case Latin letters alone: the tokenizer's text cleaning and splitting leave such a word as it is,
 #: so it can go straight to the merge rules.
 _CLEAN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+").fullmatch
@@ -45,6 +47,13 @@ class WordTokenizer:
         get = self._ids.__getitem__
         return [np.frombuffer(b"".join(map(get, w)), np.uint32) for w in words]
 
+    def forget_rare_words(self) -> None:
+        """Keep only the words learned first, most of them common ones.
+
+        For the end of a task: its Python process lives on, also for tasks that encode nothing.
+        """
+        self._ids = dict(islice(self._ids.items(), _KEPT_BETWEEN_TASKS))
+
     def _learn(self, words: set[bytes]) -> None:
         # A full stop or comma after a letter is a token of its own: "sale." has the ids of "sale" and ".".
         marked = [w for w in words if w[-1:] in (b".", b",") and w[-2:-1].islower()]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.llm.text import annotate, slices, split_words, utf8_values
+from meteomart.llm.text import annotate, release_memory, slices, split_words, utf8_values
 from meteomart.session import ensure_on_executors
 from meteomart.tables import read_table
 
@@ -88,6 +88,7 @@ def _candidate_features(sample: DataFrame, min_docs: int, max_features: int) ->
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names.view(np.int64)), pa.array(bad.astype(np.int64)), pa.array(n.astype(np.int64))],
                 names=["feature", "bad", "n"])
+        release_memory()
 
     totals = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)).cast("double").alias("bad"),
                         F.count("*").alias("n")).first()
@@ -150,6 +151,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
                  pa.array([s.tolist() for s, _ in found], pa.list_(pa.int64())),
                  pa.array([f.tolist() for _, f in found], pa.list_(pa.int64()))],
                 names=["toxic", "sentence", "feature"])
+        release_memory()
 
     if not len(known):
         return ToxicityModel(known, np.zeros(0), -20.0, -1e-9)

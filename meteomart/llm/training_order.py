@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteomart.llm.text import mix, slices, utf8_values
+from meteomart.llm.text import mix, release_memory, slices, utf8_values
 from meteomart.llm.tokens import tokenizer
 from meteomart.session import ensure_on_executors, scratch_path
 from meteomart.tables import read_table
@@ -91,6 +91,8 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
             rest = np.append(rest, np.full(missing, end_id, "<u2"))
             owners = np.append(owners, np.full(missing, owners[-1]))
             yield rows(1)
+        encoder.forget_rare_words()
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .mapInArrow(cut, "part long, place long, doc_ids array<long>, tokens binary")

@@ -155,6 +155,15 @@ def test_cached_words_give_the_tokenizers_ids(vocabulary):
     assert [g.tolist() for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_tokenizer_forgets_rare_words_between_tasks(vocabulary):
+    encoder = tokenizer(vocabulary)
+    texts = [f"sale word{i} w{i}.".encode() for i in range(30_000)]
+    before = encoder.encode(texts)
+    encoder.forget_rare_words()
+    assert len(encoder._ids) <= 20_000
+    assert all(np.array_equal(a, b) for a, b in zip(before, encoder.encode(texts), strict=True))
+
+
 def test_permutation_is_a_keyed_bijection():
     for n in (1, 2, 3, 17, 1000, 5000):
         assert sorted(training_order.permuted(np.arange(n), n, 7)) == list(range(n))
